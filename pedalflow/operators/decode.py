@@ -9,7 +9,7 @@ within the 32-bit range. Dates stay text exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.text import decimal, int32, split_fields, utf8_text
@@ -25,49 +25,55 @@ _TRIP_INT_FIELDS = [
 ]
 
 
-def trip_columns(text: Column) -> tuple[list[Column], Column]:
-    """(typed trip columns, error) for a column of trip lines.
+def with_trip_columns(df: DataFrame, text: str) -> DataFrame:
+    """Add the six typed trip columns and ``error`` for the line column ``text``.
 
     error is null for a valid line, else the first failing check:
     null_value, too_few_fields, then bad_<field> for the first bad number.
-    On an invalid line every trip column is null.
+    On an invalid line every trip column is null. The work is staged (split
+    once, parse each field once, then derive) so no expression is evaluated
+    more than once per row.
     """
-    parts = split_fields(text)
-    enough = F.size(parts) >= 6
-    ints = {name: int32(F.get(parts, idx)) for idx, name, _ in _TRIP_INT_FIELDS}
-    error = F.when(text.isNull(), F.lit("null_value")).when(~enough, F.lit("too_few_fields"))
+    base = df.columns
+    parts = df.withColumn("_p", split_fields(F.col(text)))
+    fields = parts.select(*base, F.size("_p").alias("_n"),
+                          F.get(F.col("_p"), 0).alias("_d1"), F.get(F.col("_p"), 2).alias("_d3"),
+                          *[int32(F.get(F.col("_p"), idx)).alias("_" + name) for idx, name, _ in _TRIP_INT_FIELDS])
+    error = F.when(F.col(text).isNull(), F.lit("null_value")).when(F.col("_n") < 6, F.lit("too_few_fields"))
     for _, name, reason in _TRIP_INT_FIELDS:
-        error = error.when(ints[name].isNull(), F.lit(reason))
-    ok = error.isNull()
-    cols = [
-        F.when(ok, F.get(parts, 0)).alias("start_date"),
-        F.when(ok, ints["start_station_code"]).alias("start_station_code"),
-        F.when(ok, F.get(parts, 2)).alias("end_date"),
-        F.when(ok, ints["end_station_code"]).alias("end_station_code"),
-        F.when(ok, ints["duration_sec"]).alias("duration_sec"),
-        F.when(ok, ints["is_member"]).alias("is_member"),
-    ]
-    return cols, error
+        error = error.when(F.col("_" + name).isNull(), F.lit(reason))
+    checked = fields.withColumn("error", error)
+    ok = F.col("error").isNull()
+    return checked.select(
+        *base,
+        F.when(ok, F.col("_d1")).alias("start_date"),
+        F.when(ok, F.col("_start_station_code")).alias("start_station_code"),
+        F.when(ok, F.col("_d3")).alias("end_date"),
+        F.when(ok, F.col("_end_station_code")).alias("end_station_code"),
+        F.when(ok, F.col("_duration_sec")).alias("duration_sec"),
+        F.when(ok, F.col("_is_member")).alias("is_member"),
+        "error")
 
 
 def flag_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("partition", "offset"),
                binary: bool = True) -> DataFrame:
     """Decode every row, never dropping one: keep columns, trip columns, error."""
     text = utf8_text(F.col(text_col)) if binary else F.col(text_col)
-    cols, error = trip_columns(text)
-    return records.select(*keep, *cols, error.alias("error"))
+    staged = with_trip_columns(records.select(*keep, text.alias("_text")), "_text")
+    return staged.select(*keep, *TRIP_COLUMNS, "error")
 
 
 def decode_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("partition", "offset"),
-                 binary: bool = True) -> tuple[DataFrame, DataFrame]:
+                 binary: bool = True, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """(valid trips, quarantine) for a DataFrame of trip lines.
 
     The quarantine keeps the ``keep`` columns, the raw text and the reason.
+    ``with_text`` also keeps the line text (as ``_text``) on valid trips.
     """
     text = utf8_text(F.col(text_col)) if binary else F.col(text_col)
-    cols, error = trip_columns(text)
-    flagged = records.select(*keep, text.alias("_text"), *cols, error.alias("error"))
-    valid = flagged.where(F.col("error").isNull()).select(*keep, *TRIP_COLUMNS)
+    flagged = with_trip_columns(records.select(*keep, text.alias("_text")), "_text")
+    valid = flagged.where(F.col("error").isNull()).select(
+        *keep, *TRIP_COLUMNS, *(["_text"] if with_text else []))
     rejected = flagged.where(F.col("error").isNotNull()).select(
         *keep, F.col("_text").alias(text_col), "error")
     return valid, rejected
@@ -75,36 +81,36 @@ def decode_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, .
 
 # Enriched lines: 14 fields by index; number fields are checked, text fields
 # are kept as written (so a null station prints as the text "null").
-def enriched_columns(text: Column, short_name_type: str = "int") -> tuple[list[Column], Column]:
-    parts = split_fields(text)
-    checks = [F.size(parts) >= 14]
-    cols = []
+def with_enriched_columns(df: DataFrame, text: str, short_name_type: str = "int") -> DataFrame:
+    """Add the 14 enriched columns and ``_ok`` for the line column ``text``."""
+    base = df.columns
+    parts = df.withColumn("_p", split_fields(F.col(text)))
+    vals, checks = [], [F.col("_n") >= 14]
     for idx, (name, dtype) in enumerate(ENRICHED_FIELDS):
-        raw = F.get(parts, idx)
+        raw = F.get(F.col("_p"), idx)
         if name == "short_name":
             dtype = short_name_type
         if dtype == "int":
-            val = int32(raw)
-            checks.append(val.isNotNull())
+            raw = int32(raw)
+            checks.append(F.col("_" + name).isNotNull())
         elif dtype == "double":
-            val = decimal(raw)
-            checks.append(val.isNotNull())
-        else:
-            val = raw
-        cols.append((name, val))
-    ok = F.lit(True)
+            raw = decimal(raw)
+            checks.append(F.col("_" + name).isNotNull())
+        vals.append(raw.alias("_" + name))
+    fields = parts.select(*base, F.size("_p").alias("_n"), *vals)
+    ok = F.col(text).isNotNull()
     for c in checks:
         ok = ok & F.coalesce(c, F.lit(False))
-    ok = text.isNotNull() & ok
-    return [F.when(ok, v).alias(n) for n, v in cols], ok
+    checked = fields.withColumn("_ok", ok)
+    return checked.select(*base, "_ok", *[F.when(F.col("_ok"), F.col("_" + n)).alias(n)
+                                          for n, _ in ENRICHED_FIELDS])
 
 
 def decode_enriched(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                     short_name_type: str = "int") -> tuple[DataFrame, DataFrame]:
     """(decoded rows, quarantine) for enriched CSV lines in topic records."""
     text = utf8_text(F.col("value"))
-    cols, ok = enriched_columns(text, short_name_type)
-    staged = records.select(*keep, text.alias("_text"), ok.alias("_ok"), *cols)
+    staged = with_enriched_columns(records.select(*keep, text.alias("_text")), "_text", short_name_type)
     decoded = staged.where("_ok").drop("_text", "_ok")
     rejected = staged.where(~F.col("_ok")).select(*keep, F.col("_text").alias("value"))
     return decoded, rejected

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.text import floor_hour, utc_day, utc_hour_of_day, utc_instant, utf8_text
-from pedalflow.operators.decode import trip_columns
+from pedalflow.operators.decode import with_trip_columns
 
 
 def distinct_trip_lines(records: DataFrame) -> DataFrame:
     """Valid trips, one per distinct line text, with parsed start and end times."""
     lines = records.select(utf8_text(F.col("value")).alias("_line")).distinct()
-    cols, error = trip_columns(F.col("_line"))
-    trips = lines.select(*cols, error.alias("_error")).where(F.col("_error").isNull()).drop("_error")
+    trips = with_trip_columns(lines, "_line").where(F.col("error").isNull()).drop("error", "_line")
     return with_times(trips)
 
 
