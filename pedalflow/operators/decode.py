@@ -25,6 +25,17 @@ _TRIP_INT_FIELDS = [
 ]
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters stay above this point.
+
+    Filters on derived columns are normally pushed down through projections
+    by substituting the derivations, which copies a whole parse into every
+    pushed condition. Filters on a generator's output cannot move below it,
+    so each derived value is computed once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def with_trip_columns(df: DataFrame, text: str) -> DataFrame:
     """Add the six typed trip columns and ``error`` for the line column ``text``.
 
@@ -44,7 +55,7 @@ def with_trip_columns(df: DataFrame, text: str) -> DataFrame:
         error = error.when(F.col("_" + name).isNull(), F.lit(reason))
     checked = fields.withColumn("error", error)
     ok = F.col("error").isNull()
-    return checked.select(
+    return fence(checked.select(
         *base,
         F.when(ok, F.col("_d1")).alias("start_date"),
         F.when(ok, F.col("_start_station_code")).alias("start_station_code"),
@@ -52,7 +63,7 @@ def with_trip_columns(df: DataFrame, text: str) -> DataFrame:
         F.when(ok, F.col("_end_station_code")).alias("end_station_code"),
         F.when(ok, F.col("_duration_sec")).alias("duration_sec"),
         F.when(ok, F.col("_is_member")).alias("is_member"),
-        "error")
+        "error"))
 
 
 def flag_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("partition", "offset"),
@@ -102,8 +113,8 @@ def with_enriched_columns(df: DataFrame, text: str, short_name_type: str = "int"
     for c in checks:
         ok = ok & F.coalesce(c, F.lit(False))
     checked = fields.withColumn("_ok", ok)
-    return checked.select(*base, "_ok", *[F.when(F.col("_ok"), F.col("_" + n)).alias(n)
-                                          for n, _ in ENRICHED_FIELDS])
+    return fence(checked.select(*base, "_ok", *[F.when(F.col("_ok"), F.col("_" + n)).alias(n)
+                                                for n, _ in ENRICHED_FIELDS]))
 
 
 def decode_enriched(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
