@@ -47,3 +47,17 @@ ENRICHED_SUBJECT = "enriched_trip-value"
 
 def ddl(fields) -> str:
     return ", ".join(f"{name} {typ}" for name, typ in fields)
+
+
+_SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+                "double": T.DoubleType(), "float": T.FloatType(), "boolean": T.BooleanType(),
+                "binary": T.BinaryType()}
+
+
+def spark_type(name: str) -> T.DataType:
+    """Spark type for one of the simple type names used in these schemas."""
+    return _SPARK_TYPES[name]
+
+
+def struct(fields, nullable: bool = True) -> T.StructType:
+    return T.StructType([T.StructField(n, spark_type(t), nullable) for n, t in fields])
