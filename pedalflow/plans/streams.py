@@ -147,4 +147,4 @@ def running_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
 def retry_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     workdir = run_dir(spark, "retry_dedup_stream")
     _drain(tables.start_retry_dedup(spark, trip_topic(folder), workdir + "/table", workdir + "/checkpoint"))
-    return spark.read.parquet(workdir + "/table")
+    return spark.read.parquet(workdir + "/table").select("partition", "offset", "value")

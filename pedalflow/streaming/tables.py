@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -155,59 +155,71 @@ def start_running_departures(spark: SparkSession, source: Topic, table: str, che
             .start())
 
 
-RETRY_OUTPUT = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("value", T.StringType())])
-RETRY_STATE = T.StructType([
-    T.StructField("ts", T.LongType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType())])
-
-
-def _drop_retries(window_us: int):
-    def fn(key, pdfs, state):
-        import pandas as pd
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["ts", "partition", "offset"])
-        last = state.get if state.exists else None
-        prev_ts = last[0] if last else None
-        prev_id = (last[1], last[2]) if last else None
-        keep = []
-        for rec in pdf.itertuples(index=False):
-            if prev_id == (rec.partition, rec.offset):
-                continue
-            if prev_ts is None or rec.ts - prev_ts > window_us:
-                keep.append((rec.partition, rec.offset, rec.value))
-            prev_ts, prev_id = rec.ts, (rec.partition, rec.offset)
-        state.update((int(prev_ts), int(prev_id[0]), int(prev_id[1])))
-        state.setTimeoutTimestamp(int(prev_ts // 1000) + window_us // 1000 + 1)
-        yield pd.DataFrame(keep, columns=["partition", "offset", "value"])
-    return fn
-
-
-def without_retries(records: DataFrame, window_sec: int = 3600, watermark: str = "1 day") -> DataFrame:
-    """Drop producer retries: a record repeating the previous record with the same
-    value bytes at most ``window_sec`` later is not new.
-
-    State is one (timestamp, partition, offset) per recent value, grouped by
-    value so no group is hot; it expires once the watermark passes the last
-    record's timestamp plus the window.
+def drop_retries_batch(batch: DataFrame, carried: DataFrame | None, window_sec: int = 3600,
+                       lateness_sec: int = 86400) -> tuple[DataFrame, DataFrame]:
+    """(kept records, state to carry) for one micro-batch of the retry rule.
+
+    A record is a retry when the previous record with the same value bytes,
+    in (timestamp, partition, offset) order, is at most ``window_sec``
+    earlier; only that previous record matters, since it is the latest of
+    the earlier ones. ``carried`` holds the last record of every value seen
+    within the window before this batch. The predecessor comes from a window
+    partitioned by value, so no group is hot and nothing is collected.
+
+    Decisions are exact when records reach the job in timestamp order across
+    micro-batches (any order inside a batch); a record that arrives after a
+    later copy of its value was already emitted cannot recall that copy.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    recs = (records.where(F.col("value").isNotNull())
-            .select("partition", "offset", "timestamp", F.col("value").alias("_bytes"),
-                    utf8_text(F.col("value")).alias("value"),
-                    F.unix_micros("timestamp").alias("ts"))
-            .withWatermark("timestamp", watermark))
-    return recs.groupBy("_bytes").applyInPandasWithState(
-        _drop_retries(window_sec * 1_000_000), RETRY_OUTPUT, RETRY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    recs = (distinct_records(batch, "partition", "offset", "timestamp", "value")
+            .where(F.col("value").isNotNull())
+            .select("partition", "offset", "value", F.unix_micros("timestamp").alias("ts"),
+                    F.lit(False).alias("_carried")))
+    if carried is not None:
+        recs = recs.unionByName(carried.select("partition", "offset", "value", "ts",
+                                               F.lit(True).alias("_carried")))
+        # A copy of a carried record is the same message, not a new one.
+        recs = (recs.groupBy("partition", "offset", "value", "ts")
+                .agg(F.max("_carried").alias("_carried")))
+    order = Window.partitionBy("value").orderBy("ts", "partition", "offset")
+    marked = recs.withColumn("_prev", F.lag("ts").over(order)).persist()
+    window_us = window_sec * 1_000_000
+    kept = marked.where(~F.col("_carried") & (F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > window_us)))
+    # A value can be forgotten once the stream has moved past its last record
+    # by the window plus the allowed lateness of records from other partitions.
+    newest = marked.agg(F.max("ts")).first()[0] or 0
+    horizon = newest - window_us - lateness_sec * 1_000_000
+    last = (marked.groupBy("value").agg(F.max(F.struct("ts", "partition", "offset")).alias("_r"))
+            .select("value", "_r.ts", "_r.partition", "_r.offset"))
+    state = last.where(F.col("ts") >= F.lit(horizon))
+    out = kept.select("partition", "offset", utf8_text(F.col("value")).alias("value"))
+    return out, state
 
 
 def start_retry_dedup(spark: SparkSession, source: Topic, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    return (without_retries(stream_records(spark, source)).writeStream.outputMode("append")
-            .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+                      trigger: dict | None = None, window_sec: int = 3600,
+                      max_files_per_batch: int | None = None) -> StreamingQuery:
+    """Stream the topic without producer retries into ``table``.
+
+    Each micro-batch reads the state its predecessor left (the last record
+    per value within the window), writes its kept records and its own state
+    into folders named by batch id, and so stays exactly-once on retry.
+    """
+    state_root = checkpoint.rstrip("/") + "_retry_state"
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        carried = None
+        previous = f"{state_root}/batch={batch_id - 1}"
+        if batch_id > 0 and _exists(spark, previous):
+            carried = spark.read.parquet(previous)
+        out, state = drop_retries_batch(batch, carried, window_sec)
+        state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        out.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return (stream_records(spark, source, max_files_per_batch=max_files_per_batch).writeStream
+            .foreachBatch(run_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)

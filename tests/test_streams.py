@@ -87,3 +87,33 @@ def test_retry_dedup_matches_brute_force(spark, data_root):
             keep.append((r.partition, r.offset))
         last[r.raw] = r.timestamp
     assert got == sorted(keep)
+
+
+def test_retry_state_carries_across_batches(spark, data_root):
+    import os
+    import time as _time
+    from pedalflow.config import run_dir
+    from pedalflow.sources.topic import Topic
+    from pedalflow.streaming import tables
+    folder = f"{data_root}/sf0.001"
+    single = sorted((r.partition, r.offset) for r in streams.retry_dedup_stream(spark, folder).collect())
+    workdir = run_dir(spark, "retry_test")
+    recs = spark.read.parquet(f"{folder}/trip_records.parquet")
+    # The topic delivered in timestamp order, in three files read one per batch.
+    ts = F.unix_micros("timestamp")
+    cuts = recs.select(ts.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)
+    bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
+    for i, (lo, hi) in enumerate(bounds):
+        part = recs.where((ts > lo) & (ts <= hi))
+        part.coalesce(1).write.parquet(f"{workdir}/src/{i}")
+        for name in os.listdir(f"{workdir}/src/{i}"):
+            if name.endswith(".parquet"):
+                os.replace(f"{workdir}/src/{i}/{name}", f"{workdir}/src/f{i}.parquet")
+        _time.sleep(1.1)
+    q = tables.start_retry_dedup(spark, Topic(f"{workdir}/src"), f"{workdir}/table", f"{workdir}/checkpoint",
+                                 max_files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{workdir}/table").collect())
+    assert len({r for r in os.listdir(f"{workdir}/table") if r.startswith("batch=")}) == 3
+    assert got == single
