@@ -31,7 +31,7 @@ def by_position(trips: DataFrame, stations: DataFrame, order: tuple[str, str] =
                 keep: tuple[str, ...] = (), bound: DataFrame | None = None) -> DataFrame:
     """Pair the k-th trip (in ``order``) with the station row at position k.
 
-    This is the enrichment as the original job coded it: station codes play
+    This is the positional enrichment mode: station codes play
     no part, and surplus trips or stations give nothing. Trips are numbered
     with bucketed dense positions, so no single task sorts the whole batch.
     """

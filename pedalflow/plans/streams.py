@@ -93,7 +93,7 @@ def _positional_batch(spark: SparkSession, folder: str, job: str, output: enrich
 
 
 def enrich_by_position_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The enrichment as originally coded: the k-th trip gets the k-th station row."""
+    """Positional enrichment of the drained backlog: the k-th trip gets the k-th station row."""
     return _positional_batch(spark, folder, "enrich_by_position_csv", enrichment.Output())
 
 

@@ -9,7 +9,8 @@ from pedalflow.operators.decode import decode_enriched, flag_trips
 from pedalflow.schemas import ENRICHED_FIELDS, struct
 from pedalflow.sources.lines import scan_station_lines
 
-# (line, accepted?) - the parsing rules of a trip line.
+# (line, accepted?) - the parsing rules of a trip line; the lines, many of them
+# deliberately malformed, are made up for the test.
 TRIP_LINES = [
     ("2019-10-01 00:00:08,6001,2019-10-01 00:10:08,6002,600,1", True),
     ("s,1,e,2,3,1,extra", True),

@@ -6,7 +6,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pedalflow.plans import contracts, core, reports, streams
+from pedalflow.plans import core, outputs, reports, streams
 
 
 def _values(df):
@@ -35,7 +35,7 @@ def test_archive_keeps_each_message_once(spark, data_root):
 def test_enriched_load_equals_batch_decode(spark, data_root):
     folder = f"{data_root}/odd"
     loaded = streams.enriched_topic_load(spark, folder).drop("day")
-    batch = contracts.enriched_line_decode(spark, folder)
+    batch = outputs.enriched_line_decode(spark, folder)
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, batch.collect()))
 
 
