@@ -75,14 +75,24 @@ def flag_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, ...
 
 
 def decode_trips(records: DataFrame, text_col: str = "value", keep: tuple[str, ...] = ("partition", "offset"),
-                 binary: bool = True, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
+                 binary: bool = True, with_text: bool = False, on_error: str = "quarantine"
+                 ) -> tuple[DataFrame, DataFrame]:
     """(valid trips, quarantine) for a DataFrame of trip lines.
 
     The quarantine keeps the ``keep`` columns, the raw text and the reason.
     ``with_text`` also keeps the line text (as ``_text``) on valid trips.
+    ``on_error="fail"`` makes the job stop at the first bad line instead, with
+    the reason and the line in the error, the way a strict parser would.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     text = utf8_text(F.col(text_col)) if binary else F.col(text_col)
     flagged = with_trip_columns(records.select(*keep, text.alias("_text")), "_text")
+    if on_error == "fail":
+        flagged = flagged.withColumn("error", F.when(
+            F.col("error").isNotNull(),
+            F.raise_error(F.concat(F.lit("undecodable trip line ("), F.col("error"), F.lit("): "),
+                                   F.coalesce(F.col("_text"), F.lit("null"))))))
     valid = flagged.where(F.col("error").isNull()).select(
         *keep, *TRIP_COLUMNS, *(["_text"] if with_text else []))
     rejected = flagged.where(F.col("error").isNotNull()).select(

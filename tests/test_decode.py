@@ -119,3 +119,14 @@ def test_enriched_line_rules(spark, line, ok):
     decoded, rejected = decode_enriched(df)
     assert decoded.count() == (1 if ok else 0)
     assert rejected.count() == (0 if ok else 1)
+
+
+def test_strict_decoding_stops_at_a_bad_line(spark):
+    from pedalflow.operators.decode import decode_trips
+    good = spark.createDataFrame([(0, 1, bytearray(b"s,1,e,2,3,1"))], "partition int, offset long, value binary")
+    valid, _ = decode_trips(good, on_error="fail")
+    assert valid.count() == 1
+    bad = spark.createDataFrame([(0, 2, bytearray(b"s,1,e,2,3"))], "partition int, offset long, value binary")
+    valid, _ = decode_trips(bad, on_error="fail")
+    with pytest.raises(Exception, match="too_few_fields"):
+        valid.collect()
