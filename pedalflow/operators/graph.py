@@ -40,17 +40,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
                  .distinct())
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = _cut(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
+    # A zero-weight link from every node to itself makes the aggregate emit
+    # every node, so one join and one aggregate make an iteration.
+    links = _cut(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+                 .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                           F.lit(0.0).alias("p"))))
     small = n <= BROADCAST_ROW_LIMIT
     y = nodes.withColumn("y", F.lit(1.0 / n))
 
     def step(cur: DataFrame) -> DataFrame:
-        side = F.broadcast(cur) if small else cur
-        flow = (links.join(side.select(F.col("node").alias("src"), "y"), "src")
-                .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("_in")))
-        flow = F.broadcast(flow) if small else flow
-        return nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(1.0 / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
+        side = cur.select(F.col("node").alias("src"), "y")
+        side = F.broadcast(side) if small else side
+        return (links.join(side, "src").groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(1.0 / n) + F.lit(damping) * F.sum(F.col("y") * F.col("p"))).alias("y")))
 
     y = _cut(y)
     done = 0
