@@ -53,9 +53,12 @@ def history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed trips table partitioned by month, replacing any earlier load."""
     workdir = run_dir(spark, "history_load")
     trips, rejected = load_history(feed.trip_lines(spark, folder))
+    trips = trips.select(*_LINE_KEYS, *TRIP_COLUMNS, "month").persist()
     trips.write.mode("overwrite").partitionBy("month").parquet(workdir + "/trips")
     rejected.write.mode("overwrite").parquet(workdir + "/quarantine")
-    return spark.read.parquet(workdir + "/trips").select(*_LINE_KEYS, *TRIP_COLUMNS, "month")
+    # The rows as loaded: reading the folder back would turn an empty month
+    # (a trip with an empty start_date) into the null partition.
+    return trips
 
 
 def enrich_history_files(spark: SparkSession, folder: str) -> DataFrame:
