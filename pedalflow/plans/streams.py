@@ -146,5 +146,7 @@ def running_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     workdir = run_dir(spark, "retry_dedup_stream")
-    _drain(tables.start_retry_dedup(spark, trip_topic(folder), workdir + "/table", workdir + "/checkpoint"))
-    return spark.read.parquet(workdir + "/table").select("partition", "offset", "value")
+    table, checkpoint = workdir + "/table", workdir + "/checkpoint"
+    _drain(tables.start_retry_dedup(spark, trip_topic(folder), table, checkpoint))
+    tables.flush_retry_dedup(spark, table, checkpoint)
+    return spark.read.parquet(table).select("partition", "offset", "value")

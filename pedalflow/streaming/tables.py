@@ -155,64 +155,70 @@ def start_running_departures(spark: SparkSession, source: Topic, table: str, che
             .start())
 
 
-def drop_retries_batch(batch: DataFrame, carried: DataFrame | None, window_sec: int = 3600,
-                       lateness_sec: int = 86400) -> tuple[DataFrame, DataFrame]:
-    """(kept records, state to carry) for one micro-batch of the retry rule.
+def retry_step(batch: DataFrame | None, state: DataFrame | None, window_sec: int = 3600,
+               lateness_sec: int = 86400, final: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(kept records, next state) for one micro-batch of the retry rule.
 
     A record is a retry when the previous record with the same value bytes,
     in (timestamp, partition, offset) order, is at most ``window_sec``
     earlier; only that previous record matters, since it is the latest of
-    the earlier ones. ``carried`` holds the last record of every value seen
-    within the window before this batch. The predecessor comes from a window
-    partitioned by value, so no group is hot and nothing is collected.
-
-    Decisions are exact when records reach the job in timestamp order across
-    micro-batches (any order inside a batch); a record that arrives after a
-    later copy of its value was already emitted cannot recall that copy.
+    the earlier ones.
+
+    Records wait in the state until the stream's newest timestamp is
+    ``lateness_sec`` past them; by then every earlier record has arrived
+    (records later than that allowance are decided on arrival), so the
+    decision is exact however partitions interleave. The state holds the
+    undecided records plus the last decided record of each value within the
+    window; ``final`` decides everything, closing a bounded input. The
+    predecessor comes from a window partitioned by value, so no group is hot.
     """
-    recs = (distinct_records(batch, "partition", "offset", "timestamp", "value")
-            .where(F.col("value").isNotNull())
-            .select("partition", "offset", "value", F.unix_micros("timestamp").alias("ts"),
-                    F.lit(False).alias("_carried")))
-    if carried is not None:
-        recs = recs.unionByName(carried.select("partition", "offset", "value", "ts",
-                                               F.lit(True).alias("_carried")))
-        # A copy of a carried record is the same message, not a new one.
-        recs = (recs.groupBy("partition", "offset", "value", "ts")
-                .agg(F.max("_carried").alias("_carried")))
-    order = Window.partitionBy("value").orderBy("ts", "partition", "offset")
-    marked = recs.withColumn("_prev", F.lag("ts").over(order)).persist()
+    cols = ["partition", "offset", "value", "ts", "decided"]
+    parts = []
+    if batch is not None:
+        parts.append(distinct_records(batch, "partition", "offset", "timestamp", "value")
+                     .where(F.col("value").isNotNull())
+                     .select("partition", "offset", "value", F.unix_micros("timestamp").alias("ts"),
+                             F.lit(False).alias("decided")))
+    if state is not None:
+        parts.append(state.select(*cols))
+    combined = parts[0]
+    for extra in parts[1:]:
+        combined = combined.unionByName(extra)
+    # A copy of a record already held is the same message.
+    combined = (combined.groupBy("partition", "offset", "value", "ts")
+                .agg(F.max("decided").alias("decided"))).persist()
+    newest = combined.agg(F.max("ts")).first()[0] or 0
+    limit = (1 << 62) if final else newest - lateness_sec * 1_000_000
     window_us = window_sec * 1_000_000
-    kept = marked.where(~F.col("_carried") & (F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > window_us)))
-    # A value can be forgotten once the stream has moved past its last record
-    # by the window plus the allowed lateness of records from other partitions.
-    newest = marked.agg(F.max("ts")).first()[0] or 0
-    horizon = newest - window_us - lateness_sec * 1_000_000
-    last = (marked.groupBy("value").agg(F.max(F.struct("ts", "partition", "offset")).alias("_r"))
-            .select("value", "_r.ts", "_r.partition", "_r.offset"))
-    state = last.where(F.col("ts") >= F.lit(horizon))
+    order = Window.partitionBy("value").orderBy("ts", "partition", "offset")
+    marked = (combined.withColumn("_prev", F.lag("ts").over(order))
+              .withColumn("_now", ~F.col("decided") & (F.col("ts") <= F.lit(limit))))
+    kept = marked.where(F.col("_now") & (F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > window_us)))
+    settled = marked.where(F.col("decided") | F.col("_now"))
+    last = (settled.groupBy("value").agg(F.max(F.struct("ts", "partition", "offset")).alias("_r"))
+            .select("_r.partition", "_r.offset", "value", "_r.ts", F.lit(True).alias("decided"))
+            .where(F.col("ts") > F.lit(limit - window_us)))
+    waiting = marked.where(~F.col("decided") & ~F.col("_now")).select(*cols)
     out = kept.select("partition", "offset", utf8_text(F.col("value")).alias("value"))
-    return out, state
+    return out, last.unionByName(waiting)
 
 
 def start_retry_dedup(spark: SparkSession, source: Topic, table: str, checkpoint: str,
-                      trigger: dict | None = None, window_sec: int = 3600,
+                      trigger: dict | None = None, window_sec: int = 3600, lateness_sec: int = 86400,
                       max_files_per_batch: int | None = None) -> StreamingQuery:
     """Stream the topic without producer retries into ``table``.
 
-    Each micro-batch reads the state its predecessor left (the last record
-    per value within the window), writes its kept records and its own state
-    into folders named by batch id, and so stays exactly-once on retry.
+    Each micro-batch reads the state its predecessor left, writes its
+    decided records and its own state into folders named by batch id, and so
+    stays exactly-once on retry. ``flush_retry_dedup`` closes a bounded run.
     """
     state_root = checkpoint.rstrip("/") + "_retry_state"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = None
         previous = f"{state_root}/batch={batch_id - 1}"
-        if batch_id > 0 and _exists(spark, previous):
-            carried = spark.read.parquet(previous)
-        out, state = drop_retries_batch(batch, carried, window_sec)
-        state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
+        state = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
+        out, nxt = retry_step(batch, state, window_sec, lateness_sec)
+        nxt.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
         out.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return (stream_records(spark, source, max_files_per_batch=max_files_per_batch).writeStream
@@ -220,6 +226,22 @@ def start_retry_dedup(spark: SparkSession, source: Topic, table: str, checkpoint
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+def flush_retry_dedup(spark: SparkSession, table: str, checkpoint: str, window_sec: int = 3600) -> None:
+    """Decide the records still waiting once a bounded input has been read to its end."""
+    state_root = checkpoint.rstrip("/") + "_retry_state"
+    if not _exists(spark, state_root):
+        return
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(state_root)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(jpath)
+           if st.getPath().getName().startswith("batch=")]
+    if not ids:
+        return
+    state = spark.read.parquet(f"{state_root}/batch={max(ids)}")
+    out, _ = retry_step(None, state, window_sec, final=True)
+    out.write.mode("overwrite").parquet(f"{table}/batch=end")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)

@@ -114,6 +114,35 @@ def test_retry_state_carries_across_batches(spark, data_root):
                                  max_files_per_batch=1)
     q.processAllAvailable()
     q.stop()
+    tables.flush_retry_dedup(spark, f"{workdir}/table", f"{workdir}/checkpoint")
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{workdir}/table").collect())
+    assert len({r for r in os.listdir(f"{workdir}/table") if r.startswith("batch=")}) == 4
+    assert got == single
+
+
+def test_retry_decisions_survive_interleaved_partitions(spark, data_root):
+    import os
+    import time as _time
+    from pedalflow.config import run_dir
+    from pedalflow.sources.topic import Topic
+    from pedalflow.streaming import tables
+    folder = f"{data_root}/sf0.001"
+    single = sorted((r.partition, r.offset) for r in streams.retry_dedup_stream(spark, folder).collect())
+    workdir = run_dir(spark, "retry_test")
+    recs = spark.read.parquet(f"{folder}/trip_records.parquet")
+    # Cut by offset across all partitions: each file mixes months of one partition with days of another.
+    cuts = recs.approxQuantile("offset", [0.33, 0.66], 0.0)
+    bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
+    for i, (lo, hi) in enumerate(bounds):
+        recs.where((F.col("offset") > lo) & (F.col("offset") <= hi)).coalesce(1).write.parquet(f"{workdir}/src/{i}")
+        for name in os.listdir(f"{workdir}/src/{i}"):
+            if name.endswith(".parquet"):
+                os.replace(f"{workdir}/src/{i}/{name}", f"{workdir}/src/f{i}.parquet")
+        _time.sleep(1.1)
+    q = tables.start_retry_dedup(spark, Topic(f"{workdir}/src"), f"{workdir}/table", f"{workdir}/checkpoint",
+                                 lateness_sec=400 * 86400, max_files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    tables.flush_retry_dedup(spark, f"{workdir}/table", f"{workdir}/checkpoint")
     got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{workdir}/table").collect())
-    assert len({r for r in os.listdir(f"{workdir}/table") if r.startswith("batch=")}) == 3
     assert got == single
