@@ -76,3 +76,29 @@ def enrich_history_files(spark: SparkSession, folder: str) -> DataFrame:
 def text_line_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of text files back as (file_name, line_no, line)."""
     return read_text_lines(spark, folder)
+
+
+def trip_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, distinct valid trip lines in the topic, in the history files, in both, and in one only.
+
+    Both sides are decoded by the same rules and reduced to distinct lines,
+    then matched with a full outer join on the line text, which no line
+    dominates. month is the first seven characters of start_date.
+    """
+    from pedalflow.functions.text import utf8_text
+    from pedalflow.operators.decode import with_trip_columns
+
+    def valid_lines(lines: DataFrame) -> DataFrame:
+        decoded = with_trip_columns(lines.distinct(), "line")
+        return decoded.where(F.col("error").isNull()).select("line", F.substring("start_date", 1, 7).alias("month"))
+
+    topic = valid_lines(feed.records(spark, folder).select(utf8_text(F.col("value")).alias("line")))
+    files = valid_lines(feed.trip_lines(spark, folder).select("line"))
+    both = (topic.withColumn("_t", F.lit(1)).join(files.withColumn("_f", F.lit(1)), ["line", "month"], "full"))
+    in_t, in_f = F.col("_t").isNotNull(), F.col("_f").isNotNull()
+    return (both.groupBy("month")
+            .agg(F.sum(in_t.cast("int")).cast("bigint").alias("topic_trips"),
+                 F.sum(in_f.cast("int")).cast("bigint").alias("file_trips"),
+                 F.sum((in_t & in_f).cast("int")).cast("bigint").alias("both"),
+                 F.sum((in_t & ~in_f).cast("int")).cast("bigint").alias("only_topic"),
+                 F.sum((~in_t & in_f).cast("int")).cast("bigint").alias("only_files")))

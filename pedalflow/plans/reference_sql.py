@@ -244,3 +244,20 @@ SELECT k.batch_id, k.batch_pos, k."partition", k."offset", k.start_date, k.start
        k.end_station_code, k.duration_sec, k.is_member, s.system_id, s.timezone, s.station_id, s.name,
        s.short_name, s.lat, s.lon, s.capacity
 FROM k JOIN stations s ON s.position = k.batch_pos"""
+
+TRIP_HISTORY_RECONCILE_SQL = f"""WITH
+tl AS (SELECT DISTINCT decode(value) AS line FROM trip_records WHERE value IS NOT NULL
+       UNION SELECT line FROM trip_files),
+tp AS (SELECT DISTINCT decode(value) AS line FROM trip_records WHERE value IS NOT NULL),
+fl AS (SELECT DISTINCT line FROM trip_files),
+parts AS (SELECT line, string_split(line, ',') AS p FROM tl),
+valid AS (SELECT line, substr(p[1], 1, 7) AS month FROM parts
+          WHERE len(p) >= 6 AND {_int32("p[2]")} AND {_int32("p[4]")} AND {_int32("p[5]")} AND {_int32("p[6]")})
+SELECT v.month,
+       sum(CASE WHEN tp.line IS NOT NULL THEN 1 ELSE 0 END) AS topic_trips,
+       sum(CASE WHEN fl.line IS NOT NULL THEN 1 ELSE 0 END) AS file_trips,
+       sum(CASE WHEN tp.line IS NOT NULL AND fl.line IS NOT NULL THEN 1 ELSE 0 END) AS both,
+       sum(CASE WHEN tp.line IS NOT NULL AND fl.line IS NULL THEN 1 ELSE 0 END) AS only_topic,
+       sum(CASE WHEN tp.line IS NULL AND fl.line IS NOT NULL THEN 1 ELSE 0 END) AS only_files
+FROM valid v LEFT JOIN tp ON v.line = tp.line LEFT JOIN fl ON v.line = fl.line
+GROUP BY v.month"""

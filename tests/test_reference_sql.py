@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from pedalflow.plans import core, reference_sql as R, reports
+from pedalflow.plans import core, history, reference_sql as R, reports
 from tests.conftest import duck_rows, rows_of
 
 TABLES = ["trip_records", "trip_files", "station_csv", "registry_schemas", "enriched_records"]
@@ -38,6 +38,7 @@ CASES = [
     (reports.record_key_check, R.RECORD_KEY_CHECK_SQL),
     (reports.partition_offset_stats, R.PARTITION_OFFSET_STATS_SQL),
     (reports.enriched_field_counts, R.ENRICHED_FIELD_COUNTS_SQL),
+    (history.trip_history_reconcile, R.TRIP_HISTORY_RECONCILE_SQL),
 ]
 
 
