@@ -31,6 +31,7 @@ def run_keyed_csv(spark: SparkSession, source: Topic, folder: str, workdir: str,
                              workdir + "/checkpoint", workdir + "/quarantine", match="key", trigger=trigger)
     if trigger and trigger.get("availableNow"):
         query.awaitTermination()
+        enrichment.release(query)
     else:
         enrichment.run_to_end(query)
     return enrichment.read_published(spark, sink)

@@ -186,7 +186,7 @@ def retry_step(batch: DataFrame | None, state: DataFrame | None, window_sec: int
         combined = combined.unionByName(extra)
     # A copy of a record already held is the same message.
     combined = (combined.groupBy("partition", "offset", "value", "ts")
-                .agg(F.max("decided").alias("decided"))).persist()
+                .agg(F.max("decided").alias("decided")))
     newest = combined.agg(F.max("ts")).first()[0] or 0
     limit = (1 << 62) if final else newest - lateness_sec * 1_000_000
     window_us = window_sec * 1_000_000
@@ -217,9 +217,11 @@ def start_retry_dedup(spark: SparkSession, source: Topic, table: str, checkpoint
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         previous = f"{state_root}/batch={batch_id - 1}"
         state = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
+        batch = batch.persist()
         out, nxt = retry_step(batch, state, window_sec, lateness_sec)
         nxt.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
         out.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.unpersist()
 
     return (stream_records(spark, source, max_files_per_batch=max_files_per_batch).writeStream
             .foreachBatch(run_batch).option("checkpointLocation", checkpoint)
