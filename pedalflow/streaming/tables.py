@@ -12,13 +12,17 @@ from pedalflow.operators.decode import decode_enriched, with_trip_columns
 from pedalflow.sources.topic import Topic, distinct_records, stream_records
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str, spread: int = 4) -> None:
     """Idempotent append of one micro-batch to a table partitioned by ``partition_by``.
 
     Files land under ``<partition>=<v>/batch=<id>``; dynamic partition
     overwrite replaces exactly the folders a retried batch wrote before.
+    Rows are grouped by partition value before writing, each value spread
+    over ``spread`` tasks by a hash of the row, so a batch writes at most
+    ``spread`` files per value and a busy day never lands on a single task.
     """
-    (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    (df.repartition(F.col(partition_by), salt).withColumn("batch", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by, "batch").parquet(path))
 
