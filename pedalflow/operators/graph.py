@@ -71,39 +71,39 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000,
-                         per_job: int = 4) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id in its connected component.
 
-    Minimum-label propagation over undirected ``edges`` (a, b): each round a
-    node takes the smallest label among itself and its neighbours; it ends
-    when no label changes, after at most the graph's diameter rounds.
-    ``per_job`` rounds are chained into one job between checkpoints.
+    ``edges`` (a, b) are undirected; rows with a null end are ignored. The
+    links are contracted by alternating star steps: each node first hands its
+    larger neighbours to the smallest node it sees, then its smaller ones. A
+    long chain shrinks geometrically, so the number of steps follows the
+    logarithm of the component size, not its diameter. The loop ends when a
+    step changes no link; there is no limit on the steps.
     """
-    spark = nodes.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .union(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-
-    def step(cur: DataFrame) -> DataFrame:
-        offered = (both.join(cur.withColumnRenamed("node", "src"), "src")
-                   .groupBy("dst").agg(F.min("label").alias("_offer")))
-        return (cur.join(offered.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
-
-    rounds = 0
-    while rounds < max_iter:
-        new = labels
-        for _ in range(per_job):
-            new = step(new)
-        new = _cut(new)
-        rounds += per_job
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    ensure_rdd_checkpoint_dir(nodes.sparkSession)
+
+    def tidy(links: DataFrame) -> tuple[DataFrame, tuple]:
+        """Distinct links from a larger to a smaller node, and what identifies the set."""
+        links = _cut(links.where(F.col("node") != F.col("label")).distinct())
+        return links, tuple(links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first())
+
+    links, state = tidy(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
+                        .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    while state[0]:
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        least = both.groupBy("node").agg(F.least(F.min("label"), F.first("node")).alias("_least"))
+        large = (both.where(F.col("label") > F.col("node")).join(least, "node")
+                 .select(F.col("label").alias("node"), F.col("_least").alias("label"))
+                 .where(F.col("node") != F.col("label")).distinct())
+        least = large.groupBy("node").agg(F.min("label").alias("_least"))
+        small = large.join(least, "node").select(
+            F.explode(F.array(F.struct(F.col("label").alias("node"), F.col("_least").alias("label")),
+                              F.struct(F.col("node"), F.col("_least").alias("label")))).alias("_link")).select("_link.*")
+        links, new = tidy(small)
+        if new == state:
             break
-    return labels
+        state = new
+    return (nodes.join(links, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
