@@ -69,7 +69,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
         part, block, before = TaskContext.get().partitionId(), 0, 0
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(content), write_dict_id=False)
+        compressor = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(content), write_dict_id=False)
         held: list[tuple[int | None, int, bytes]] = []
         size = 0
 

@@ -11,8 +11,9 @@ from itertools import chain
 
 # Unicode's white space. Byte-level and word tokenizers alike start a new token before a run of it.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED, _LONGEST = 400_000, 48
+# Nor does a token reach from a letter to a full stop or the like, so a word counts as the same before any of them.
+_PIECE = re.compile(f"[{_SPACE}]*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{_SPACE}.,:;!?]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_REMEMBERED, _LONGEST = 1_000_000, 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
