@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.shared import bucket_count, running_sum, stored, unit_hash
-from pedalflow.llm.tokens import encoder, in_groups
+from pedalflow.llm.tokens import encoder, text_groups
 
 SEQUENCE_TOKENS = 1024
 
@@ -37,10 +37,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, texts = batch[0].to_pylist(), batch[1].to_pylist()
-            for lo, hi in in_groups(texts):
+            for doc_ids, texts in text_groups(batch):
                 rows = []
-                for doc_id, ids in zip(doc_ids[lo:hi], encoder(tokenizer).encode(texts[lo:hi]), strict=True):
+                for doc_id, ids in zip(doc_ids, encoder(tokenizer).encode(texts), strict=True):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % size + 1, n + 1, size)]

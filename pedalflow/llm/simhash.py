@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import stored
+from pedalflow.llm.shared import small_side, stored
 from pedalflow.operators.graph import connected_components
 
 SHINGLE_WORDS, MOST_BITS, SEED = 3, 2, 42
@@ -117,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits:
     rows = stored(docs.select(F.struct("*").alias("_doc"), docs["doc_id"].alias("doc_id"),
                               fingerprint(docs["text"], width).alias("fingerprint")), "simhash")
     groups = near_duplicates(rows, most_bits)
-    first = rows.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = rows.join(small_side(groups), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     repeated = first.groupBy("component_id").count().where("count > 1").select("component_id")
     if not repeated.isEmpty():
         first = first.dropDuplicates(["component_id"])

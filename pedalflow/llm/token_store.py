@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.tokens import encoder, in_groups
+from pedalflow.llm.tokens import encoder, text_groups
 
 #: The dictionary is trained on so many documents, of each so many ids at most. Nothing else is sampled.
 SAMPLE_DOCS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 << 10
@@ -86,9 +86,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
         for batch in batches:
-            doc_ids, texts = batch[0].to_pylist(), batch[1].to_pylist()
-            for lo, hi in in_groups(texts):
-                for doc_id, ids in zip(doc_ids[lo:hi], encoder(tokenizer).encode(texts[lo:hi]), strict=True):
+            for doc_ids, texts in text_groups(batch):
+                for doc_id, ids in zip(doc_ids, encoder(tokenizer).encode(texts), strict=True):
                     frame = compressor.compress(ids + end)
                     held.append((doc_id, len(ids) // 4 + 1, frame))
                     size += len(frame)

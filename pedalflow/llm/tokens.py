@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Unicode's white space. Byte-level and word tokenizers alike start a new token before a run of it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 # Nor does a token reach from a letter to a full stop or the like, so a word counts as the same before any of them.
 _PIECE = re.compile(f"[{_SPACE}]*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{_SPACE}.,:;!?]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED, _LONGEST = 1_000_000, 48
+_REMEMBERED, _LONGEST = 800_000, 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,13 +61,16 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def in_groups(texts: Sequence[str | None], most_chars: int = 1 << 20):
-    """(start, end) of consecutive groups of about ``most_chars`` characters, one text at least."""
+def text_groups(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[tuple[list, list]]:
+    """The batch's (doc_ids, texts) in consecutive groups of about ``most_bytes``, one text at least.
+
+    Only one group at a time is turned into Python strings.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch[1]), 0).to_pylist()
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= most_chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    for end, n in enumerate(sizes, 1):
+        size += n
+        if size >= most_bytes or end == len(sizes):
+            part = batch.slice(start, end - start)
+            yield part[0].to_pylist(), part[1].to_pylist()
+            start, size = end, 0
