@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # One field of a quoted CSV line, always preceded by a comma (the parser puts
 # one in front of the line): a double-quoted run with "" as an escaped quote,
-# or anything up to the next comma.
-_QUOTED_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# or anything up to the next comma. The possessive quantifiers keep the matcher
+# from recursing, so a field may be of any length.
+_QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def number_text(c: Column, dtype: str) -> Column:

@@ -18,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 400,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              per_job: int = 10) -> DataFrame:
     """PageRank with dangling mass spread evenly over all nodes.
 
@@ -32,7 +32,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
     found by fixed-point iteration, ``per_job`` iterations to a job, then
     normalised to sum 1 once. Iteration stops when one step changes no value
     by more than ``tol`` relative (the remaining error is about d/(1-d)
-    times that).
+    times that). Each step shrinks the error by the damping factor, so the
+    loop always ends.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -55,17 +56,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
                 .agg((F.lit(1.0 / n) + F.lit(damping) * F.sum(F.col("y") * F.col("p"))).alias("y")))
 
     y = _cut(y)
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(per_job - 1):
             y = step(y)
         before = _cut(y)
         after = _cut(step(before))
-        done += per_job
         change = (after.join(before.withColumnRenamed("y", "_prev"), "node")
                   .agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y"))).first()[0])
         y = after
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))

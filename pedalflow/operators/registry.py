@@ -74,12 +74,11 @@ def compatibility(registry: DataFrame) -> DataFrame:
     """
     fields = schema_fields(registry)
     defaults = registry.select("schema_id", F.from_json(
-        "schema", "struct<fields:array<struct<name:string,default:string>>>").alias("_d")).select(
+        "schema", "struct<fields:array<map<string,string>>>").alias("_d")).select(
         "schema_id", F.explode("_d.fields").alias("_f")).select(
-        "schema_id", F.col("_f.name").alias("field_name"),
-        F.col("_f.default").isNotNull().alias("_has_default"))
-    # A literal null default also counts; from_json keeps it as null text, so
-    # unions with null accept a missing writer field as well.
+        "schema_id", F.col("_f")["name"].alias("field_name"),
+        # A literal null is a default too; a nullable type without one is not.
+        F.map_contains_key("_f", F.lit("default")).alias("_has_default"))
     versions = fields.select("subject", "version", "schema_id").distinct()
     pairs = (versions.alias("w").join(versions.alias("r"), ["subject"])
              .where(F.col("w.version") < F.col("r.version"))
@@ -94,7 +93,7 @@ def compatibility(registry: DataFrame) -> DataFrame:
     per_field = (pairs.join(reader, "reader_id").join(writer, ["writer_id", "field_name"], "left")
                  .join(defaults.select(F.col("schema_id").alias("reader_id"), "field_name", "_has_default"),
                        ["reader_id", "field_name"], "left"))
-    ok = (F.when(F.col("w_type").isNull(), F.coalesce(F.col("_has_default"), F.lit(False)) | F.col("r_null"))
+    ok = (F.when(F.col("w_type").isNull(), F.coalesce(F.col("_has_default"), F.lit(False)))
           .otherwise(F.coalesce(F.array_contains(accepts[F.col("r_type")], F.col("w_type")), F.lit(False))
                      & (~F.col("w_null") | F.col("r_null"))))
     problem = F.when(~ok, F.concat(F.col("field_name"), F.lit(": "),

@@ -11,7 +11,6 @@ from pedalflow.operators import enrich
 from pedalflow.operators.decode import decode_trips
 from pedalflow.plans import feed
 from pedalflow.schemas import ENRICHED_FIELDS, TRIP_COLUMNS
-from pedalflow.sources.lines import read_text_lines
 
 _LINE_KEYS = ("file_name", "line_no")
 
@@ -73,11 +72,6 @@ def enrich_history_files(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def text_line_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of text files back as (file_name, line_no, line)."""
-    return read_text_lines(spark, folder)
-
-
 def trip_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, distinct valid trip lines in the topic, in the history files, in both, and in one only.
 

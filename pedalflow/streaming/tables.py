@@ -101,7 +101,7 @@ def windowed_departures(records: DataFrame, window: str = "15 minutes", window_s
     trips = valid_trip_stream(records, keep=("timestamp",)).where(F.col("start_ts").isNotNull())
     start_sec = F.unix_seconds(F.col("start_ts"))
     close = start_sec - F.pmod(start_sec, F.lit(window_sec)) + window_sec + lateness_sec
-    on_time = trips.where(F.unix_seconds(F.col("timestamp")) <= close)
+    on_time = trips.where(F.unix_micros(F.col("timestamp")) <= close * 1_000_000)
     delay = f"{window_sec + lateness_sec} seconds"
     once = on_time.withWatermark("start_ts", delay).dropDuplicates(["line", "start_ts"])
     counts = once.groupBy(F.window("start_ts", window), "start_station_code").agg(

@@ -101,3 +101,30 @@ def test_republished_avro_decodes_to_the_lines(spark, odd):
         got_id, values, err = decode_message(bytes(m.value), fields)
         assert err is None and got_id == sid
         assert tuple(values.values()) == tuple(decoded[(m.partition, m.offset)])[2:]
+
+
+def test_new_field_needs_a_default_even_if_nullable(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from pedalflow.operators.registry import compatibility
+
+    def schema(*fields):
+        return json.dumps({"type": "record", "name": "r", "fields": list(fields)})
+    old = {"name": "a", "type": "int"}
+    new = {"name": "b", "type": ["null", "int"]}
+    rows = [(1, "s", 1, schema(old)), (2, "s", 2, schema(old, new)), (3, "s", 3, schema(old, {**new, "default": None}))]
+    got = {(r.older_version, r.newer_version): r.compatible for r in compatibility(
+        spark.createDataFrame(rows, "schema_id int, subject string, version int, schema string")
+        .withColumn("schema_type", F.lit("AVRO"))).collect()}
+    assert got[1, 2] is False and got[1, 3] is True
+
+
+def test_quoted_field_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from pedalflow.functions.csv import split_quoted
+    name = 'x""y,' * 200_000
+    line = spark.createDataFrame([(f'1,"{name}",,z',)], "line string")
+    assert line.select(split_quoted(F.col("line"))).first()[0] == ["1", name.replace('""', '"'), "", "z"]
