@@ -10,6 +10,7 @@ from pedalflow.functions.csv import plain_line
 from pedalflow.operators import enrich
 from pedalflow.operators.decode import decode_trips
 from pedalflow.plans import feed
+from pedalflow.sources.topic import Topic, write_records
 from pedalflow.schemas import ENRICHED_FIELDS, TRIP_COLUMNS
 
 _LINE_KEYS = ("file_name", "line_no")
@@ -24,14 +25,15 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 def trip_file_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every history line as a keyed record, lines of a file in order.
 
-    Each file is sent by one task in line order, the ordering a topic keeps
-    within a partition; files are bounded monthly exports, so no task is hot.
+    Tasks take ranges of lines and offsets ascend through them, so a large
+    file is spread over many tasks and the topic still has its lines in order.
     """
     records = keyed_lines(feed.trip_lines(spark, folder))
     topic = run_dir(spark, "trip_file_to_topic") + "/topic"
-    (records.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .write.mode("overwrite").parquet(topic))
-    return spark.read.parquet(topic)
+    write_records(records.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no"),
+                  Topic(topic), in_order=True)
+    return spark.read.parquet(topic).select("file_name", "line_no", F.col("key").cast("string").alias("key"),
+                                            F.col("value").cast("string").alias("value"))
 
 
 def load_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

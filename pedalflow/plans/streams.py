@@ -15,8 +15,8 @@ from pedalflow.operators.registry import fetch_schema
 from pedalflow.plans import feed
 from pedalflow.schemas import ENRICHED_SUBJECT
 from pedalflow.sources.tables import table_path
-from pedalflow.sources.topic import Topic
-from pedalflow.streaming import enrichment, tables
+from pedalflow.sources.topic import Topic, distinct_records, write_records
+from pedalflow.streaming import enrichment, progress, tables
 
 
 def trip_topic(folder: str) -> Topic:
@@ -66,7 +66,7 @@ def micro_batch_position_enrich(spark: SparkSession, folder: str) -> DataFrame:
                              workdir + "/checkpoint", workdir + "/quarantine", match="position",
                              preview_rows=5, max_files_per_batch=1)
     enrichment.run_to_end(query)
-    return spark.read.parquet(sink.location).select("batch", "value")
+    return spark.read.parquet(sink.location).select("batch", F.col("value").cast("string").alias("value"))
 
 
 def enrich_by_key_avro(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,16 +78,16 @@ def enrich_by_key_avro(spark: SparkSession, folder: str) -> DataFrame:
                              workdir + "/checkpoint", workdir + "/quarantine", match="key",
                              output=enrichment.Output("avro", fields, schema_id))
     enrichment.run_to_end(query)
-    return enrichment.read_published(spark, sink)
+    return enrichment.read_published(spark, sink, text=False)
 
 
 def _positional_batch(spark: SparkSession, folder: str, job: str, output: enrichment.Output) -> DataFrame:
     """The drained backlog as one batch: pair, publish, quarantine, preview."""
     workdir = run_dir(spark, job)
-    out, rejected = enrichment.enrich_batch(feed.records(spark, folder), feed.stations(spark, folder),
+    out, rejected = enrichment.enrich_batch(distinct_records(feed.records(spark, folder)), feed.stations(spark, folder),
                                             "position", output, bound=feed.station_lines(spark, folder))
     out = out.persist()
-    enrichment.publish(out, Topic(workdir + "/topic"))
+    write_records(out.select("value"), Topic(workdir + "/topic"))
     rejected.write.mode("overwrite").parquet(workdir + "/quarantine")
     out.orderBy("position").show(5, truncate=False)
     return out.select("position", "value")
@@ -126,28 +126,25 @@ def enriched_topic_load(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_folder_table(spark, workdir + "/table").select(*cols)
 
 
+def _settled(spark: SparkSession, folder: str, job: str, rule: progress.Rule) -> DataFrame:
+    """All results of a rule over the trip topic, which ends with what the folder holds."""
+    workdir = run_dir(spark, job)
+    _drain(progress.start(spark, trip_topic(folder), rule, workdir + "/table", workdir + "/checkpoint"))
+    written = spark.read.parquet(workdir + "/table").drop("batch")
+    return written.unionByName(progress.unsettled(spark, rule, workdir + "/checkpoint"))
+
+
 def windowed_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Final 15-minute counts; at the end of the bounded input the open windows close."""
-    workdir = run_dir(spark, "windowed_departures_stream")
-    checkpoint = workdir + "/checkpoint"
-    _drain(tables.start_windowed_departures(spark, trip_topic(folder), workdir + "/table", checkpoint))
-    emitted = spark.read.parquet(workdir + "/table")
-    still_open = tables.open_windows(spark, checkpoint)
-    if still_open is None:
-        return emitted
-    return emitted.unionByName(still_open.join(emitted.select("window_start", "start_station_code"),
-                                               ["window_start", "start_station_code"], "left_anti"))
+    """Final 15-minute counts of trips that reached the topic in time."""
+    return _settled(spark, folder, "windowed_departures_stream", tables.WindowedDepartures())
 
 
 def running_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
     workdir = run_dir(spark, "running_departures_stream")
     _drain(tables.start_running_departures(spark, trip_topic(folder), workdir + "/table", workdir + "/checkpoint"))
-    return spark.read.parquet(workdir + "/table")
+    return tables.running_totals(spark, workdir + "/table")
 
 
 def retry_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    workdir = run_dir(spark, "retry_dedup_stream")
-    table, checkpoint = workdir + "/table", workdir + "/checkpoint"
-    _drain(tables.start_retry_dedup(spark, trip_topic(folder), table, checkpoint))
-    tables.flush_retry_dedup(spark, table, checkpoint)
-    return spark.read.parquet(table).select("partition", "offset", "value")
+    """The topic without messages that repeat a value sent within the hour before."""
+    return _settled(spark, folder, "retry_dedup_stream", tables.WithoutRetries())

@@ -40,7 +40,7 @@ def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
                 .option("subscribe", topic.location)
                 .option("startingOffsets", "earliest").load()
                 .select(*RECORD.fieldNames()))
-    return spark.read.schema(RECORD).parquet(topic.location)
+    return spark.read.schema(RECORD).parquet(topic.location).select(*RECORD.fieldNames())
 
 
 def stream_records(spark: SparkSession, topic: Topic, max_records_per_batch: int | None = None,
@@ -59,7 +59,7 @@ def stream_records(spark: SparkSession, topic: Topic, max_records_per_batch: int
     reader = spark.readStream.schema(RECORD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return reader.parquet(_stream_path(topic.location))
+    return reader.parquet(_stream_path(topic.location)).select(*RECORD.fieldNames())
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
@@ -78,16 +78,38 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*cols).distinct()
 
 
-def write_records(df: DataFrame, topic: Topic, mode: str = "append") -> None:
+def as_records(df: DataFrame, name: str, batch_id: int = 0, in_order: bool = False) -> DataFrame:
+    """Rows with ``value`` (and optional ``key``) as records of the topic ``name``.
+
+    Each writing task fills a partition of its own, with offsets that ascend
+    from batch to batch. ``in_order`` keeps the order of all rows instead: one
+    partition, whose offsets follow the tasks. Offsets may have gaps.
+    """
+    number = F.monotonically_increasing_id()
+    key = F.col("key") if "key" in df.columns else F.lit(None)
+    task = F.lit(0) if in_order else F.spark_partition_id()
+    if not in_order:  # the lower 33 bits count the rows of a task
+        number = number.bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(batch_id << 33)
+    return df.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                     F.lit(name).alias("topic"), task.alias("partition"), number.alias("offset"),
+                     F.current_timestamp().alias("timestamp"),
+                     *[c for c in df.columns if c not in RECORD.fieldNames()])
+
+
+def write_records(df: DataFrame, topic: Topic, batch_id: int | None = None, in_order: bool = False) -> None:
     """Publish rows with ``value`` (and optional ``key``) to the topic.
 
-    Folder topics get a Parquet file set with a null key when none is given;
-    Kafka receives the key and value columns as they are.
+    A folder gets whole records, which other jobs read like any topic; with
+    ``batch_id`` they replace what an earlier attempt of the same batch left.
     """
-    if "key" not in df.columns:
-        df = df.withColumn("key", F.lit(None).cast("string"))
     if topic.format == "kafka":
+        if "key" not in df.columns:
+            df = df.withColumn("key", F.lit(None).cast("string"))
         (df.select("key", "value").write.format("kafka").options(**topic.options)
          .option("topic", topic.location).save())
         return
-    df.write.mode(mode).parquet(topic.location)
+    records = as_records(df, topic.location.rstrip("/").rsplit("/", 1)[-1], batch_id or 0, in_order)
+    if batch_id is None:
+        records.write.mode("append").parquet(topic.location)
+    else:
+        records.write.mode("overwrite").parquet(f"{topic.location}/batch={batch_id}")

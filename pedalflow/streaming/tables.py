@@ -9,20 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.functions.text import utf8_text, utc_instant
 from pedalflow.operators.decode import decode_enriched, with_trip_columns
-from pedalflow.sources.topic import Topic, distinct_records, stream_records
+from pedalflow.sources.topic import Topic, stream_records
+from pedalflow.streaming.batches import BatchFolders, exists, first_deliveries, last_batch
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str, spread: int = 4) -> None:
-    """Idempotent append of one micro-batch to a table partitioned by ``partition_by``.
+#: Rows of a written file, about.
+_ROWS_PER_FILE = 1_000_000
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str, rows: int) -> None:
+    """Add one micro-batch of up to ``rows`` rows to a table partitioned by ``partition_by``.
 
     Files land under ``<partition>=<v>/batch=<id>``; dynamic partition
     overwrite replaces exactly the folders a retried batch wrote before.
-    Rows are grouped by partition value before writing, each value spread
-    over ``spread`` tasks by a hash of the row, so a batch writes at most
-    ``spread`` files per value and a busy day never lands on a single task.
+    Tasks take even ranges of (partition value, row hash): a busy day is
+    spread over many, and quiet days share one.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition(F.col(partition_by), salt).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    files = max(1, -(-rows // _ROWS_PER_FILE))
+    (df.withColumn("_at", F.xxhash64(*df.columns)).repartitionByRange(files, partition_by, "_at").drop("_at")
+     .withColumn("batch", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by, "batch").parquet(path))
 
@@ -40,12 +45,13 @@ def start_archive(spark: SparkSession, source: Topic, table: str, checkpoint: st
                   trigger: dict | None = None) -> StreamingQuery:
     """Archive every delivered message once into ``table``, partitioned by UTC day.
 
-    Copies an at-least-once upstream repeated are removed inside each batch;
-    values are not decoded or validated.
+    Copies an at-least-once upstream repeated are removed, in whichever batch
+    they arrive; values are not decoded or validated.
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_records(batch).withColumn("day", utc_date(F.col("timestamp")))
-        _write_batch(rows, table, batch_id, "day")
+        rows = first_deliveries(batch, checkpoint.rstrip("/") + "_delivered", batch_id).persist()
+        _write_batch(rows.withColumn("day", utc_date(F.col("timestamp"))), table, batch_id, "day", rows.count())
+        rows.unpersist()
 
     return (stream_records(spark, source).writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -65,10 +71,10 @@ def start_enriched_load(spark: SparkSession, source: Topic, table: str, quaranti
     offset and the value as text.
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = distinct_records(batch, "partition", "offset", "value", "timestamp").persist()
+        recs = first_deliveries(batch, checkpoint.rstrip("/") + "_delivered", batch_id).persist()
         decoded, rejected = decode_enriched(recs, keep=("partition", "offset", "timestamp"))
         decoded = decoded.withColumn("day", utc_date(F.col("timestamp"))).drop("timestamp")
-        _write_batch(decoded, table, batch_id, "day")
+        _write_batch(decoded, table, batch_id, "day", recs.count())
         (rejected.drop("timestamp").withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(quarantine))
@@ -86,55 +92,33 @@ def valid_trip_stream(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
             .withColumn("start_ts", utc_instant(F.col("start_date"))))
 
 
-def windowed_departures(records: DataFrame, window: str = "15 minutes", window_sec: int = 900,
-                        lateness_sec: int = 7200) -> DataFrame:
-    """Departures per (15-minute window of start time, start station), append mode.
+class WindowedDepartures:
+    """Departures per window of start time and start station, for trips known in time.
 
     A trip counts when the first record carrying its line reached the topic at
-    most ``lateness_sec`` after its window closed. That test uses the record's
-    own timestamp, so it does not depend on batching. The watermark trails
-    the start times by the window plus the lateness: a record that passes the
-    test can never be behind it, so the watermark only decides when a window
-    is final and its state can go. Deduplication by line keeps the start time
-    in its key, so its state expires with the watermark too.
+    most ``lateness_sec`` after its window closed. Between micro-batches the
+    stream keeps the distinct lines of windows that can still get trips.
     """
-    trips = valid_trip_stream(records, keep=("timestamp",)).where(F.col("start_ts").isNotNull())
-    start_sec = F.unix_seconds(F.col("start_ts"))
-    close = start_sec - F.pmod(start_sec, F.lit(window_sec)) + window_sec + lateness_sec
-    on_time = trips.where(F.unix_micros(F.col("timestamp")) <= close * 1_000_000)
-    delay = f"{window_sec + lateness_sec} seconds"
-    once = on_time.withWatermark("start_ts", delay).dropDuplicates(["line", "start_ts"])
-    counts = once.groupBy(F.window("start_ts", window), "start_station_code").agg(
-        F.count(F.lit(1)).alias("trips"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "start_station_code", "trips")
-
-
-def start_windowed_departures(spark: SparkSession, source: Topic, table: str, checkpoint: str,
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Append each window's final count once to a Parquet folder (exactly-once file sink)."""
-    counts = windowed_departures(stream_records(spark, source))
-    return (counts.writeStream.outputMode("append").format("parquet").option("path", table)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .start())
 
+    def __init__(self, window_sec: int = 900, lateness_sec: int = 7200):
+        self.window_sec, self.lateness_sec = window_sec, lateness_sec
+        self._limit = (F.col("closes") + lateness_sec) * 1_000_000
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of windows still held in the aggregation state of a stopped stream.
+    def gather(self, records: DataFrame, passed: int) -> DataFrame:
+        trips = valid_trip_stream(records, keep=("timestamp",)).where(F.col("start_ts").isNotNull())
+        start = F.unix_seconds("start_ts")
+        return (trips.withColumn("closes", start - F.pmod(start, F.lit(self.window_sec)) + self.window_sec)
+                .where(F.unix_micros("timestamp") <= self._limit).where(self._limit >= passed)
+                .select("line", "start_station_code", "closes"))
 
-    When a bounded input has been read to its end, no later record will move
-    the watermark past the last windows; reading them from the state store
-    closes them without waiting for data that will not come.
-    """
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r.operatorId for r in meta.where(F.col("operatorName").contains("stateStoreSave")).collect()]
-    if not ops:
-        return None
-    state = spark.read.format("statestore").option("operatorId", str(max(ops))).load(checkpoint)
-    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-                        F.col("key.start_station_code").alias("start_station_code"),
-                        F.col("value").getItem(state.schema["value"].dataType.fieldNames()[0])
-                        .cast("bigint").alias("trips"))
+    def merge(self, facts: DataFrame, passed: int) -> DataFrame:
+        return facts.where(self._limit >= passed).distinct()
+
+    def settle(self, facts: DataFrame, before: int, passed: int) -> DataFrame:
+        return (facts.where((self._limit >= before) & (self._limit < passed))
+                .groupBy("closes", "start_station_code").agg(F.count(F.lit(1)).alias("trips"))
+                .select(F.timestamp_seconds(F.col("closes") - self.window_sec).alias("window_start"),
+                        F.timestamp_seconds("closes").alias("window_end"), "start_station_code", "trips"))
 
 
 def running_departures(records: DataFrame) -> DataFrame:
@@ -145,13 +129,17 @@ def running_departures(records: DataFrame) -> DataFrame:
 
 def start_running_departures(spark: SparkSession, source: Topic, table: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to the current totals after every micro-batch.
+    """Write the current totals after every micro-batch.
 
-    The result has one row per station, so each batch rewrites it whole
-    (complete mode); deduplication state lives in the RocksDB state store.
+    The result has one row per station, so each batch writes it whole, into a
+    folder of its own: a reader of ``running_totals`` always finds a finished
+    one. Deduplication state lives in the RocksDB state store.
     """
+    folders = BatchFolders(spark, table)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(folders.new(batch_id))
+        folders.drop_old(batch_id)
 
     counts = running_departures(stream_records(spark, source))
     return (counts.writeStream.outputMode("complete").foreachBatch(run_batch)
@@ -159,95 +147,42 @@ def start_running_departures(spark: SparkSession, source: Topic, table: str, che
             .start())
 
 
-def retry_step(batch: DataFrame | None, state: DataFrame | None, window_sec: int = 3600,
-               lateness_sec: int = 86400, final: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(kept records, next state) for one micro-batch of the retry rule.
+def running_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished totals."""
+    last = last_batch(spark, table)
+    if last and not exists(spark, f"{table}/batch={last}/_SUCCESS"):
+        last -= 1
+    return spark.read.parquet(f"{table}/batch={last}")
 
-    A record is a retry when the previous record with the same value bytes,
-    in (timestamp, partition, offset) order, is at most ``window_sec``
-    earlier; only that previous record matters, since it is the latest of
-    the earlier ones.
 
-    Records wait in the state until the stream's newest timestamp is
-    ``lateness_sec`` past them; by then every earlier record has arrived
-    (records later than that allowance are decided on arrival), so the
-    decision is exact however partitions interleave. The state holds the
-    undecided records plus the last decided record of each value within the
-    window; ``final`` decides everything, closing a bounded input. The
-    predecessor comes from a window partitioned by value, so no group is hot.
-    """
-    cols = ["partition", "offset", "value", "ts", "decided"]
-    parts = []
-    if batch is not None:
-        parts.append(distinct_records(batch, "partition", "offset", "timestamp", "value")
-                     .where(F.col("value").isNotNull())
-                     .select("partition", "offset", "value", F.unix_micros("timestamp").alias("ts"),
-                             F.lit(False).alias("decided")))
-    if state is not None:
-        parts.append(state.select(*cols))
-    combined = parts[0]
-    for extra in parts[1:]:
-        combined = combined.unionByName(extra)
-    # A copy of a record already held is the same message.
-    combined = (combined.groupBy("partition", "offset", "value", "ts")
-                .agg(F.max("decided").alias("decided")))
-    newest = combined.agg(F.max("ts")).first()[0] or 0
-    limit = (1 << 62) if final else newest - lateness_sec * 1_000_000
-    window_us = window_sec * 1_000_000
-    order = Window.partitionBy("value").orderBy("ts", "partition", "offset")
-    marked = (combined.withColumn("_prev", F.lag("ts").over(order))
-              .withColumn("_now", ~F.col("decided") & (F.col("ts") <= F.lit(limit))))
-    kept = marked.where(F.col("_now") & (F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > window_us)))
-    settled = marked.where(F.col("decided") | F.col("_now"))
-    last = (settled.groupBy("value").agg(F.max(F.struct("ts", "partition", "offset")).alias("_r"))
-            .select("_r.partition", "_r.offset", "value", "_r.ts", F.lit(True).alias("decided"))
-            .where(F.col("ts") > F.lit(limit - window_us)))
-    waiting = marked.where(~F.col("decided") & ~F.col("_now")).select(*cols)
-    out = kept.select("partition", "offset", utf8_text(F.col("value")).alias("value"))
-    return out, last.unionByName(waiting)
-
-
-def start_retry_dedup(spark: SparkSession, source: Topic, table: str, checkpoint: str,
-                      trigger: dict | None = None, window_sec: int = 3600, lateness_sec: int = 86400,
-                      max_files_per_batch: int | None = None) -> StreamingQuery:
-    """Stream the topic without producer retries into ``table``.
-
-    Each micro-batch reads the state its predecessor left, writes its
-    decided records and its own state into folders named by batch id, and so
-    stays exactly-once on retry. ``flush_retry_dedup`` closes a bounded run.
+class WithoutRetries:
+    """Records whose value was not sent already within ``window_sec`` before.
+
+    Time is cut into spans of ``window_sec``. Any second record of a value in a
+    span is a retry. The first one is a retry if the value's last record in the
+    span before is near enough. So a value needs its first and last record per
+    span, which combine before the shuffle, however often it is sent.
     """
-    state_root = checkpoint.rstrip("/") + "_retry_state"
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = f"{state_root}/batch={batch_id - 1}"
-        state = spark.read.parquet(previous) if batch_id > 0 and _exists(spark, previous) else None
-        batch = batch.persist()
-        out, nxt = retry_step(batch, state, window_sec, lateness_sec)
-        nxt.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-        out.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        batch.unpersist()
-
-    return (stream_records(spark, source, max_files_per_batch=max_files_per_batch).writeStream
-            .foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
-
-
-def flush_retry_dedup(spark: SparkSession, table: str, checkpoint: str, window_sec: int = 3600) -> None:
-    """Decide the records still waiting once a bounded input has been read to its end."""
-    state_root = checkpoint.rstrip("/") + "_retry_state"
-    if not _exists(spark, state_root):
-        return
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(jpath)
-           if st.getPath().getName().startswith("batch=")]
-    if not ids:
-        return
-    state = spark.read.parquet(f"{state_root}/batch={max(ids)}")
-    out, _ = retry_step(None, state, window_sec, final=True)
-    out.write.mode("overwrite").parquet(f"{table}/batch=end")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    def __init__(self, window_sec: int = 3600):
+        self._span = window_sec * 1_000_000
+        self._end = (F.col("span") + 1) * self._span
+
+    def gather(self, records: DataFrame, passed: int) -> DataFrame:
+        time = F.unix_micros("timestamp")
+        return (records.where(F.col("value").isNotNull())
+                .select("value", F.floor(time / self._span).alias("span"), time.alias("last"),
+                        F.struct(time.alias("time"), "partition", "offset").alias("first"))
+                .where(self._end > passed))
+
+    def merge(self, facts: DataFrame, passed: int) -> DataFrame:
+        # The last settled span decides on the first records of the next one.
+        return (facts.where(self._end + self._span > passed).groupBy("value", "span")
+                .agg(F.max("last").alias("last"), F.min("first").alias("first")))
+
+    def settle(self, facts: DataFrame, before: int, passed: int) -> DataFrame:
+        previous = F.lag("last").over(Window.partitionBy("value").orderBy("span"))
+        return (facts.withColumn("_previous", previous)
+                .where((self._end > before) & (self._end <= passed))
+                .where(F.col("_previous").isNull() | (F.col("first.time") - F.col("_previous") > self._span))
+                .select("first.partition", "first.offset", utf8_text(F.col("value")).alias("value")))

@@ -1,12 +1,19 @@
 """Streaming jobs drained over the topic equal the batch form of the same rule."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from pedalflow.config import run_dir
 from pedalflow.plans import core, outputs, reports, streams
+from pedalflow.sources.topic import Topic
+from pedalflow.streaming import progress, tables
+
+NOW = {"availableNow": True}
 
 
 def _values(df):
@@ -89,60 +96,70 @@ def test_retry_dedup_matches_brute_force(spark, data_root):
     assert got == sorted(keep)
 
 
-def test_retry_state_carries_across_batches(spark, data_root):
-    import os
-    import time as _time
-    from pedalflow.config import run_dir
-    from pedalflow.sources.topic import Topic
-    from pedalflow.streaming import tables
-    folder = f"{data_root}/sf0.001"
-    single = sorted((r.partition, r.offset) for r in streams.retry_dedup_stream(spark, folder).collect())
-    workdir = run_dir(spark, "retry_test")
-    recs = spark.read.parquet(f"{folder}/trip_records.parquet")
-    # The topic delivered in timestamp order, in three files read one per batch.
-    ts = F.unix_micros("timestamp")
-    cuts = recs.select(ts.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)
-    bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
-    for i, (lo, hi) in enumerate(bounds):
-        part = recs.where((ts > lo) & (ts <= hi))
-        part.coalesce(1).write.parquet(f"{workdir}/src/{i}")
-        for name in os.listdir(f"{workdir}/src/{i}"):
+def _delivered_in_files(spark, recs, parts, folder):
+    """The records as a topic folder of one file per condition, in the order that a stream reads them."""
+    for i, part in enumerate(parts):
+        recs.where(part).coalesce(1).write.parquet(f"{folder}/{i}")
+        for name in os.listdir(f"{folder}/{i}"):
             if name.endswith(".parquet"):
-                os.replace(f"{workdir}/src/{i}/{name}", f"{workdir}/src/f{i}.parquet")
-        _time.sleep(1.1)
-    q = tables.start_retry_dedup(spark, Topic(f"{workdir}/src"), f"{workdir}/table", f"{workdir}/checkpoint",
-                                 max_files_per_batch=1)
-    q.processAllAvailable()
-    q.stop()
-    tables.flush_retry_dedup(spark, f"{workdir}/table", f"{workdir}/checkpoint")
-    got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{workdir}/table").collect())
-    assert len({r for r in os.listdir(f"{workdir}/table") if r.startswith("batch=")}) == 4
-    assert got == single
-
-
-def test_retry_decisions_survive_interleaved_partitions(spark, data_root):
-    import os
-    import time as _time
-    from pedalflow.config import run_dir
-    from pedalflow.sources.topic import Topic
-    from pedalflow.streaming import tables
+                os.replace(f"{folder}/{i}/{name}", f"{folder}/f{i}.parquet")
+                os.utime(f"{folder}/f{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return Topic(folder)
+
+
+def _cuts(recs, column):
+    low, high = recs.select(column.cast("double").alias("x")).approxQuantile("x", [0.33, 0.66], 0.0)
+    return [column <= low, (column > low) & (column <= high), column > high]
+
+
+@pytest.mark.parametrize("rule", [tables.WithoutRetries, tables.WindowedDepartures])
+@pytest.mark.parametrize("delivery", ["by time", "by offset", "by partition"])
+def test_results_do_not_depend_on_batches(spark, data_root, rule, delivery):
     folder = f"{data_root}/sf0.001"
-    single = sorted((r.partition, r.offset) for r in streams.retry_dedup_stream(spark, folder).collect())
-    workdir = run_dir(spark, "retry_test")
+    job = streams.retry_dedup_stream if rule is tables.WithoutRetries else streams.windowed_departures_stream
+    rule = rule()
+    want = sorted(map(tuple, job(spark, folder).collect()))
     recs = spark.read.parquet(f"{folder}/trip_records.parquet")
-    # Cut by offset across all partitions: each file mixes months of one partition with days of another.
-    cuts = recs.approxQuantile("offset", [0.33, 0.66], 0.0)
-    bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
-    for i, (lo, hi) in enumerate(bounds):
-        recs.where((F.col("offset") > lo) & (F.col("offset") <= hi)).coalesce(1).write.parquet(f"{workdir}/src/{i}")
-        for name in os.listdir(f"{workdir}/src/{i}"):
-            if name.endswith(".parquet"):
-                os.replace(f"{workdir}/src/{i}/{name}", f"{workdir}/src/f{i}.parquet")
-        _time.sleep(1.1)
-    q = tables.start_retry_dedup(spark, Topic(f"{workdir}/src"), f"{workdir}/table", f"{workdir}/checkpoint",
-                                 lateness_sec=400 * 86400, max_files_per_batch=1)
-    q.processAllAvailable()
-    q.stop()
-    tables.flush_retry_dedup(spark, f"{workdir}/table", f"{workdir}/checkpoint")
-    got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{workdir}/table").collect())
-    assert got == single
+    parts = {"by time": _cuts(recs, F.unix_micros("timestamp")), "by offset": _cuts(recs, F.col("offset")),
+             "by partition": [F.col("partition") == p for p in (2, 0, 3, 1)]}[delivery]
+    workdir = run_dir(spark, "delivery_test")
+    topic = _delivered_in_files(spark, recs, parts, f"{workdir}/topic")
+    query = progress.start(spark, topic, rule, f"{workdir}/table", f"{workdir}/checkpoint", trigger=NOW,
+                           max_files_per_batch=1)
+    query.awaitTermination()
+    written = spark.read.parquet(f"{workdir}/table")
+    assert len([n for n in os.listdir(f"{workdir}/table") if n.startswith("batch=")]) == len(parts)
+    got = written.drop("batch").unionByName(progress.unsettled(spark, rule, f"{workdir}/checkpoint"))
+    assert sorted(map(tuple, got.collect())) == want
+    assert len([n for n in os.listdir(f"{workdir}/checkpoint_state") if n.startswith("batch=")]) == 2
+
+
+def test_messages_repeated_in_later_batches_are_taken_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    workdir = run_dir(spark, "delivery_test")
+    recs = core.feed.records(spark, folder).distinct()
+    topic = _delivered_in_files(spark, recs, [F.lit(True)], f"{workdir}/topic")
+    want = _values(core.csv_encode_plain(spark, folder))
+
+    def archive():
+        query = tables.start_archive(spark, topic, f"{workdir}/archive", f"{workdir}/archive_checkpoint", NOW)
+        query.awaitTermination()
+        return tables.read_folder_table(spark, f"{workdir}/archive").count()
+
+    assert _values(streams.run_keyed_csv(spark, topic, folder, workdir + "/keyed", NOW)) == want
+    assert archive() == recs.count()
+    recs.where("offset % 3 = 0").coalesce(1).write.mode("append").parquet(f"{workdir}/topic")
+    assert _values(streams.run_keyed_csv(spark, topic, folder, workdir + "/keyed", NOW)) == want
+    assert archive() == recs.count()
+
+
+def test_published_lines_load_as_a_topic(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    workdir = run_dir(spark, "delivery_test")
+    lines = streams.run_keyed_csv(spark, streams.trip_topic(folder), folder, workdir, NOW)
+    query = tables.start_enriched_load(spark, Topic(f"{workdir}/topic/*"), f"{workdir}/table", f"{workdir}/rejected",
+                                       f"{workdir}/load", NOW)
+    query.awaitTermination()
+    loaded = tables.read_folder_table(spark, f"{workdir}/table").count()
+    assert loaded + spark.read.parquet(f"{workdir}/rejected").count() == lines.count()
+    assert loaded > 0
