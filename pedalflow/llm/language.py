@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.llm.shared import hand_over_few
+
 UNKNOWN = "und"
 #: Training reads the start of so many documents per language, at most; they become a dictionary of limited size.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 800, 200, 64 << 10
@@ -56,6 +58,7 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str = "te
     score 0 and undecided, as is every text if no language is known. Of equally
     short encodings the first language by name is named.
     """
+    hand_over_few(docs.sparkSession)
     found = docs.withColumn("_language", _classifier(dictionaries)(F.col(text)))
     return found.withColumns({
         "lang_pred": F.col("_language.lang"), "score": F.col("_language.score"),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import bucket_count, running_sum, stored, unit_hash
+from pedalflow.llm.shared import bucket_count, hand_over_few, running_sum, stored, unit_hash
 from pedalflow.llm.tokens import encoder, text_groups
 
 SEQUENCE_TOKENS = 1024
@@ -32,6 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
     latter only. Longer ones than ``size`` are cut: all pieces but the first
     are full.
     """
+    hand_over_few(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids"]
 

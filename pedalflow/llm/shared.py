@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.config import BROADCAST_ROW_LIMIT, run_dir
@@ -13,6 +13,8 @@ from pedalflow.config import BROADCAST_ROW_LIMIT, run_dir
 SPACE = "[\\x20\\x09-\\x0D]+"
 #: Rows that one task numbers at a time.
 ROWS_PER_BUCKET = 10_000
+#: What a Python worker gets at a time.
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -26,6 +28,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hand_over_few(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES``.
+
+    A batch is held several times over, by the executor and by its worker, and
+    Spark's usual 10,000 rows can be much text. This sets the Arrow batch limits
+    of the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a stored table if its row count (read from file footers) allows it."""
     return F.broadcast(df) if df.count() <= limit else df

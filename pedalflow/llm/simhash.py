@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import small_side, stored
+from pedalflow.llm.shared import hand_over_few, small_side, stored
 from pedalflow.operators.graph import connected_components
 
 SHINGLE_WORDS, MOST_BITS, SEED = 3, 2, 42
@@ -104,6 +104,7 @@ def near_duplicates(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
 def mark_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits) and component_id."""
+    hand_over_few(docs.sparkSession)
     rows = stored(docs.select("doc_id", fingerprint(F.col("text"), width).alias("fingerprint")), "simhash")
     return rows.join(near_duplicates(rows, most_bits), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
@@ -114,6 +115,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits:
 
     All columns stay unchanged. If several rows have that id, one of them stays.
     """
+    hand_over_few(docs.sparkSession)
     rows = stored(docs.select(F.struct("*").alias("_doc"), docs["doc_id"].alias("doc_id"),
                               fingerprint(docs["text"], width).alias("fingerprint")), "simhash")
     groups = near_duplicates(rows, most_bits)

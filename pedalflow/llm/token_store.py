@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pedalflow.llm.shared import hand_over_few
 from pedalflow.llm.tokens import encoder, text_groups
 
 #: The dictionary is trained on so many documents, of each so many ids at most. Nothing else is sampled.
@@ -61,6 +62,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
     each other in the order of their texts.
     """
     spark = docs.sparkSession
+    hand_over_few(spark)
     content = train_dictionary(docs, tokenizer)
     name = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(name, content)], "hash string, content binary").write.parquet(f"{path}/dictionary")
