@@ -16,10 +16,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import bucket_count, hand_over_few, running_sum, stored, unit_hash
+from pedalflow.llm.shared import hand_over_few, small_side, stored
 from pedalflow.llm.tokens import encoder, text_groups
 
 SEQUENCE_TOKENS = 1024
@@ -30,13 +31,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
 
     A document is its whole text's ids and ``end_id``; a null text has the
     latter only. Longer ones than ``size`` are cut: all pieces but the first
-    are full.
+    are full. ``nth`` numbers the pieces of one length within a task, ``part``.
     """
     hand_over_few(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids"]
+    names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, met = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for doc_ids, texts in text_groups(batch):
                 rows = []
@@ -44,13 +46,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
-                    rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b])
-                             for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                    for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                        rows.append((doc_id, k, a, b - a, ids[4 * a:4 * b], part, met[b - a]))
+                        met[b - a] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()),
+                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()),
                     strict=True)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids binary, part int, nth long")
 
 
 def best_two_fit(counts: Mapping[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -101,14 +105,18 @@ def _two_that_fit(lengths: list[int], left: Mapping[int, int], taken: Mapping[in
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, a stored table with doc_id, piece, start and length.
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, a stored table with length, part and nth.
 
-    Other columns are carried along. At most ``size`` lengths are counted and
-    sent to the driver, whatever the number of pieces; pieces that fill a
-    sequence alone are not ranked.
+    Other columns are carried along, except part and nth. Those two and a small
+    table of how many pieces of each length the parts have give every piece its
+    rank, so the ids are not shuffled. At most ``size`` counts are sent to the
+    driver, whatever the number of pieces.
     """
     spark = pieces.sparkSession
-    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(pieces.groupBy("length", "part").count()
+                   .withColumn("_base", F.coalesce(F.sum("count").over(before), F.lit(0))), "packing")
+    counts = {r.length: r.n for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots, first = defaultdict(int), 0
     places = []
     for pattern, times in best_two_fit(counts, size):
@@ -119,13 +127,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             offset += length
         first += times
     plan = spark.createDataFrame(places, "length long, _from long, _to long, _shift long, offset long")
-    ranked = running_sum(
-        pieces.withColumn("_shuffle", unit_hash("doc_id", "piece", "start")), ["length"], "_shuffle",
-        ["doc_id", "piece"], F.lit(1), "_rank", bucket_count(sum(counts.values())))
+    ranked = pieces.join(small_side(parts.drop("count")), ["length", "part"]).withColumn(
+        "_rank", F.col("_base") + F.col("nth"))
     return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (F.col("_rank") >= F.col("_from"))
                         & (F.col("_rank") < F.col("_to")))
-            .select(*[ranked[c] for c in pieces.columns], (F.col("_rank") + F.col("_shift")).alias("sequence_id"),
-                    "offset"))
+            .select(*[ranked[c] for c in pieces.columns if c not in ("part", "nth")],
+                    (F.col("_rank") + F.col("_shift")).alias("sequence_id"), "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
