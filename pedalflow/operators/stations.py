@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.text import int32, strip_space
@@ -42,6 +42,27 @@ def merge_latest(current: DataFrame, listings: DataFrame) -> DataFrame:
     return kept.unionByName(newer)
 
 
+def merge_deliveries(versions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Merge station files into a table of every version of each code's listing.
+
+    ``versions`` has code, valid_from, valid_to and the station columns;
+    ``listings`` are scanned rows with their file_name. Files count in order of
+    their names, and none may come before one merged earlier. Within a file, a
+    code's last row counts. A listing equal to the one before it opens no
+    version, so merging a file again changes nothing.
+    """
+    coded = with_code(listings).where(F.col("code").isNotNull())
+    last = coded.groupBy("code", F.col("file_name").alias("valid_from")).agg(
+        F.max(F.struct("position", *STATION_COLUMNS)).alias("_r"))
+    delivered = last.select("code", "valid_from", *[F.col("_r." + c).alias(c) for c in STATION_COLUMNS])
+    known = versions.drop("valid_to")
+    states = known.unionByName(delivered.join(known, ["code", "valid_from"], "left_anti"))
+    order = Window.partitionBy("code").orderBy("valid_from")
+    listing = F.struct(*STATION_COLUMNS)
+    opened = states.withColumn("_before", F.lag(listing).over(order)).where(~listing.eqNullSafe(F.col("_before")))
+    return opened.select("code", "valid_from", F.lead("valid_from").over(order).alias("valid_to"), *STATION_COLUMNS)
+
+
 def duplicate_codes(stations: DataFrame) -> DataFrame:
     """Codes held by two or more station rows, with their positions."""
     coded = with_code(stations).where(F.col("code").isNotNull())

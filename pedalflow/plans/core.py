@@ -9,10 +9,13 @@ from pedalflow.config import run_dir
 from pedalflow.functions.csv import plain_line, quoted_line
 from pedalflow.functions.text import utf8_text
 from pedalflow.operators import enrich, stations as st
+from pedalflow.operators.decode import flag_trips
 from pedalflow.operators.position import dense_position, fixed_batches
 from pedalflow.operators.quality import reject_reasons
 from pedalflow.plans import feed
-from pedalflow.schemas import ENRICHED_FIELDS, STATION_COLUMNS, TRIP_COLUMNS
+from pedalflow.schemas import ENRICHED_FIELDS, STATION_FIELDS, TRIP_COLUMNS, ddl
+from pedalflow.sources.kept import current_version, keep_version, sort_out
+from pedalflow.sources.lines import scan_station_lines
 from pedalflow.sources.topic import distinct_records
 
 
@@ -20,11 +23,16 @@ def _quarantine(df: DataFrame, spark: SparkSession, job: str) -> None:
     df.write.mode("overwrite").parquet(run_dir(spark, job) + "/quarantine")
 
 
-def trip_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trip records as six typed columns; rejects go to a quarantine."""
-    valid, rejected = feed.trips_with_quarantine(spark, folder)
-    _quarantine(rejected, spark, "trip_topic_decode")
-    return valid
+def trip_topic_decode(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Valid trip records as six typed columns; rejects go to a quarantine, with their bytes as they came.
+
+    Both are written in one pass below ``target``; by default each run has its own folder.
+    """
+    records = distinct_records(feed.records(spark, folder), "partition", "offset", "value")
+    rows = flag_trips(records, keep=("partition", "offset", "value")).withColumn(
+        "value", F.when(F.col("error").isNotNull(), F.col("value")))
+    valid, _ = sort_out(rows, F.col("error").isNull(), target or run_dir(spark, "trip_topic_decode"))
+    return valid.select("partition", "offset", *TRIP_COLUMNS)
 
 
 def trip_decode_flagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +68,19 @@ def station_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return feed.stations(spark, folder)
 
 
-def station_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the listings into an (initially empty) one-row-per-code table."""
-    listings = feed.stations(spark, folder)
-    empty = st.latest_per_code(listings).limit(0)
-    return st.merge_latest(empty, listings)
+def station_latest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the listings into the one-row-per-code table kept at ``table``; by default a new one."""
+    table = table or run_dir(spark, "station_latest")
+    kept = current_version(spark, table, f"code int, position long, {ddl(STATION_FIELDS)}")
+    return keep_version(st.merge_latest(kept, feed.stations(spark, folder)), table)
+
+
+def station_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge each station file into the table of listing versions kept at ``table``; by default a new one."""
+    table = table or run_dir(spark, "station_history")
+    kept = current_version(spark, table, f"code int, valid_from string, valid_to string, {ddl(STATION_FIELDS)}")
+    listings = scan_station_lines(feed.station_lines(spark, folder), keep=("file_name",))
+    return keep_version(st.merge_deliveries(kept, listings), table)
 
 
 def duplicate_station_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from pedalflow.config import run_dir
 from pedalflow.functions.csv import plain_line
+from pedalflow.functions.text import utf8_text
 from pedalflow.operators import enrich
-from pedalflow.operators.decode import decode_trips
+from pedalflow.operators.decode import decode_trips, with_trip_columns
 from pedalflow.plans import feed
-from pedalflow.sources.topic import Topic, write_records
+from pedalflow.sources.kept import exists, read_months, sort_out, write_months
+from pedalflow.sources.topic import Topic, distinct_records, write_records
 from pedalflow.schemas import ENRICHED_FIELDS, TRIP_COLUMNS
 
 _LINE_KEYS = ("file_name", "line_no")
@@ -50,26 +52,54 @@ def load_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips, rejected.select("file_name", "line_no", "line")
 
 
-def history_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the typed trips table partitioned by month, replacing any earlier load."""
-    workdir = run_dir(spark, "history_load")
+def history_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed trips table, partitioned by month, and the quarantine below ``target``.
+
+    Loading into the same ``target`` again replaces the months loaded. By
+    default each run has its own folder.
+    """
+    target = target or run_dir(spark, "history_load")
     trips, rejected = load_history(feed.trip_lines(spark, folder))
-    trips = trips.select(*_LINE_KEYS, *TRIP_COLUMNS, "month").persist()
-    trips.write.mode("overwrite").partitionBy("month").parquet(workdir + "/trips")
-    rejected.write.mode("overwrite").parquet(workdir + "/quarantine")
-    # The rows as loaded: reading the folder back would turn an empty month
-    # (a trip with an empty start_date) into the null partition.
-    return trips
+    rejected.write.mode("overwrite").parquet(target + "/quarantine")
+    return write_months(trips.select(*_LINE_KEYS, *TRIP_COLUMNS, "month"), target + "/trips")
+
 
+def trip_table_all_feeds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the trips of history files and topic into the one table kept below ``target``, by month.
 
-def enrich_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded history joined to stations by start code, written as CSV text per month."""
+    A trip is a distinct line of text; in_history and in_topic say where it was
+    found. Only months with arriving trips are read and written again, so
+    repeating a load changes nothing. Rejected lines and records go to a
+    quarantine. By default each run has its own folder.
+    """
+    target = target or run_dir(spark, "trip_table_all_feeds")
+    table = target + "/trips"
+    files = feed.trip_lines(spark, folder).select("line", "file_name", "line_no")
+    topic = distinct_records(feed.records(spark, folder), "partition", "offset", "value").select(
+        utf8_text(F.col("value")).alias("line"), "partition", "offset", "value")
+    arrived = files.unionByName(topic, allowMissingColumns=True)
+    rows = with_trip_columns(arrived, "line").withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+    valid, _ = sort_out(rows, F.col("error").isNull(), target + "/arrivals")
+    found = valid.select("line", *TRIP_COLUMNS, F.substring("start_date", 1, 7).alias("month"),
+                         F.col("file_name").isNotNull().alias("in_history"), F.col("offset").isNotNull().alias("in_topic"))
+    if exists(spark, table):
+        kept = read_months(spark, table, found.schema)
+        found = found.unionByName(kept.join(found.select("month").distinct(), "month", "left_semi"))
+    merged = found.groupBy("line", *TRIP_COLUMNS, "month").agg(
+        F.bool_or("in_history").alias("in_history"), F.bool_or("in_topic").alias("in_topic"))
+    staged = run_dir(spark, "trip_table_all_feeds") + "/merged"  # the table cannot be read and replaced at once
+    merged.write.parquet(staged)
+    return write_months(spark.read.schema(merged.schema).parquet(staged), table)
+
+
+def enrich_history_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Loaded history joined to stations by start code, written as CSV text per month to ``target``."""
     trips, _ = load_history(feed.trip_lines(spark, folder))
     rows = enrich.by_key(trips.withColumnRenamed("month", "_month"), feed.stations(spark, folder),
                          keep=("file_name", "line_no", "_month"), bound=feed.station_lines(spark, folder))
     out = rows.select("file_name", "line_no", "station_position", F.col("_month").alias("month"),
                       plain_line(ENRICHED_FIELDS).alias("value")).persist()
-    target = run_dir(spark, "enrich_history_files") + "/enriched"
+    target = target or run_dir(spark, "enrich_history_files") + "/enriched"
     out.select("month", "value").write.mode("overwrite").partitionBy("month").text(target)
     return out
 
@@ -81,9 +111,6 @@ def trip_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     then matched with a full outer join on the line text, which no line
     dominates. month is the first seven characters of start_date.
     """
-    from pedalflow.functions.text import utf8_text
-    from pedalflow.operators.decode import with_trip_columns
-
     def valid_lines(lines: DataFrame) -> DataFrame:
         decoded = with_trip_columns(lines.distinct(), "line")
         return decoded.where(F.col("error").isNull()).select("line", F.substring("start_date", 1, 7).alias("month"))

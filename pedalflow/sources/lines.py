@@ -47,7 +47,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
                     "line"))
 
 
-def scan_station_lines(lines: DataFrame) -> DataFrame:
+def scan_station_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Station rows from the lines of the station CSV directory.
 
     Input: (file_name, line_no, line). Files are taken in file_name order and
@@ -55,7 +55,8 @@ def scan_station_lines(lines: DataFrame) -> DataFrame:
     station row, a header included, numbered from 0 as ``position``. Fields
     follow quoted CSV; a missing or empty field is null; an int or double field
     that does not parse is null while the other fields keep their values;
-    text is kept as written; fields after the eighth are ignored.
+    text is kept as written; fields after the eighth are ignored. ``keep`` adds
+    input columns, such as file_name.
     """
     rows = lines.where(F.col("line") != "").select(
         "file_name", "line_no", split_quoted(F.col("line")).alias("_f"))
@@ -69,7 +70,7 @@ def scan_station_lines(lines: DataFrame) -> DataFrame:
         elif dtype == "double":
             raw = decimal(raw)
         cols.append(raw.alias(name))
-    return rows.select("position", *cols)
+    return rows.select(*keep, "position", *cols)
 
 
 def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
