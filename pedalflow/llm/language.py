@@ -33,8 +33,13 @@ def train(labelled: DataFrame) -> dict[str, bytes]:
     are left out, as they tell nothing. Null texts and languages are ignored.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("_nth", nth).where(F.col("_nth") <= SAMPLE_DOCS)
+    # Only ids with a small enough hash are ranked: some four samples of a language, however many documents it has.
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = F.xxhash64("doc_id")
+    likely = known.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(
+        (hashed / F.lit(2.0 ** 64) + 0.5) * F.col("_n") < 4 * SAMPLE_DOCS)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
+    chosen = likely.select("doc_id", "lang", nth.alias("_nth")).where(F.col("_nth") <= SAMPLE_DOCS)
     texts = (known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
              .select("lang", F.lower(F.substring("text", 1, 8 * SAMPLE_CHARS)).alias("text")).collect())
     languages, samples = defaultdict(set), defaultdict(list)
