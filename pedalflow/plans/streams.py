@@ -15,7 +15,7 @@ from pedalflow.operators.registry import fetch_schema
 from pedalflow.plans import feed
 from pedalflow.schemas import ENRICHED_SUBJECT
 from pedalflow.sources.tables import table_path
-from pedalflow.sources.topic import Topic, distinct_records, write_records
+from pedalflow.sources.topic import Topic, distinct_records, read_records, write_records
 from pedalflow.streaming import enrichment, progress, tables
 
 
@@ -42,6 +42,21 @@ def enrich_by_key_csv(spark: SparkSession, folder: str) -> DataFrame:
     return run_keyed_csv(spark, trip_topic(folder), folder, run_dir(spark, "enrich_by_key_csv"))
 
 
+def enriched_topic_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the keyed enrichment as the topic ``enriched_trip`` below ``target`` and read it like any topic.
+
+    Called again with the same ``target``, it resumes from the checkpoint there
+    and continues the offsets. By default each run has its own folder.
+    """
+    target = target or run_dir(spark, "enriched_topic_publish")
+    sink = Topic(target + "/enriched_trip")
+    query = enrichment.start(spark, trip_topic(folder), feed.stations(spark, folder), sink, target + "/checkpoint",
+                             target + "/quarantine", trigger={"availableNow": True})
+    query.awaitTermination()
+    enrichment.release(query)
+    return read_records(spark, sink)
+
+
 def enrich_once_and_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Drain what the topic holds at start (availableNow), then stop gracefully."""
     return run_keyed_csv(spark, trip_topic(folder), folder, run_dir(spark, "enrich_once_and_stop"),

@@ -78,18 +78,18 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*cols).distinct()
 
 
-def as_records(df: DataFrame, name: str, batch_id: int = 0, in_order: bool = False) -> DataFrame:
+def as_records(df: DataFrame, name: str, in_order: bool = False) -> DataFrame:
     """Rows with ``value`` (and optional ``key``) as records of the topic ``name``.
 
-    Each writing task fills a partition of its own, with offsets that ascend
-    from batch to batch. ``in_order`` keeps the order of all rows instead: one
-    partition, whose offsets follow the tasks. Offsets may have gaps.
+    Each writing task fills a partition of its own, with offsets from 0 without
+    gaps. ``in_order`` keeps the order of all rows instead: one partition, whose
+    offsets follow the tasks and may have gaps.
     """
     number = F.monotonically_increasing_id()
     key = F.col("key") if "key" in df.columns else F.lit(None)
     task = F.lit(0) if in_order else F.spark_partition_id()
     if not in_order:  # the lower 33 bits count the rows of a task
-        number = number.bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(batch_id << 33)
+        number = number.bitwiseAND(F.lit((1 << 33) - 1))
     return df.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                      F.lit(name).alias("topic"), task.alias("partition"), number.alias("offset"),
                      F.current_timestamp().alias("timestamp"),
@@ -99,8 +99,10 @@ def as_records(df: DataFrame, name: str, batch_id: int = 0, in_order: bool = Fal
 def write_records(df: DataFrame, topic: Topic, batch_id: int | None = None, in_order: bool = False) -> None:
     """Publish rows with ``value`` (and optional ``key``) to the topic.
 
-    A folder gets whole records, which other jobs read like any topic; with
-    ``batch_id`` they replace what an earlier attempt of the same batch left.
+    A folder gets whole records, which other jobs read like any topic. With
+    ``batch_id`` they replace what an earlier attempt of the same batch left, and
+    offsets go on where the batch before ended. Where that was is kept beside
+    the topic, one row per partition.
     """
     if topic.format == "kafka":
         if "key" not in df.columns:
@@ -108,8 +110,20 @@ def write_records(df: DataFrame, topic: Topic, batch_id: int | None = None, in_o
         (df.select("key", "value").write.format("kafka").options(**topic.options)
          .option("topic", topic.location).save())
         return
-    records = as_records(df, topic.location.rstrip("/").rsplit("/", 1)[-1], batch_id or 0, in_order)
+    location = topic.location.rstrip("/")
+    records = as_records(df, location.rsplit("/", 1)[-1], in_order)
     if batch_id is None:
-        records.write.mode("append").parquet(topic.location)
-    else:
-        records.write.mode("overwrite").parquet(f"{topic.location}/batch={batch_id}")
+        records.write.mode("append").parquet(location)
+        return
+    spark, target, ends = df.sparkSession, f"{location}/batch={batch_id}", f"{location}_ends/batch="
+    before = None
+    if batch_id:
+        before = spark.read.schema("partition int, next long").parquet(f"{ends}{batch_id - 1}")
+        records = (records.join(F.broadcast(before), "partition", "left")
+                   .withColumn("offset", F.col("offset") + F.coalesce("next", F.lit(0))).drop("next"))
+    records.write.mode("overwrite").parquet(target)
+    reached = spark.read.schema(RECORD).parquet(target).select("partition", (F.col("offset") + 1).alias("next"))
+    if before is not None:
+        reached = reached.unionByName(before)
+    reached.groupBy("partition").agg(F.max("next").alias("next")).coalesce(1).write.mode("overwrite").parquet(
+        f"{ends}{batch_id}")

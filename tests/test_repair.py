@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.operators import repair, stations
-from pedalflow.plans import core, feed, history, repair as jobs
+from pedalflow.plans import core, feed, history, repair as jobs, streams
 from pedalflow.schemas import STATION_FIELDS, ddl
 from pedalflow.sources.kept import sort_out
+from pedalflow.sources.topic import Topic, read_records, write_records
 from tests.conftest import rows_of
 
 # Trip lines corrupted on purpose for the test, and what can be read from them.
@@ -85,3 +86,27 @@ def test_sort_out_rejects_null_conditions(spark, tmp_path):
     rows = spark.createDataFrame([(1, True), (2, False), (3, None)], "n int, ok boolean")
     good, bad = sort_out(rows, F.col("ok"), str(tmp_path / "sorted"))
     assert [r.n for r in good.collect()] == [1] and {r.n for r in bad.collect()} == {2, 3}
+
+
+def test_published_offsets_continue_across_batches(spark, tmp_path):
+    topic = Topic(str(tmp_path / "lines"))
+    sizes = (50, 0, 7, 30)
+    for batch, rows in enumerate(sizes):
+        lines = spark.range(0, rows, 1, 3 + batch).select(F.concat(F.lit(f"{batch}:"), "id").alias("value"))
+        for _ in range(2):  # the second attempt replaces the first
+            write_records(lines, topic, batch)
+    found = read_records(spark, topic).toPandas()
+    assert len(found) == found.value.nunique() == sum(sizes)
+    for _, part in found.groupby("partition"):
+        part = part.sort_values("offset")
+        assert list(part.offset) == list(range(len(part))) and part.timestamp.is_monotonic_increasing
+
+
+def test_published_topic_resumes(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    first = streams.enriched_topic_publish(spark, folder, str(tmp_path / "job"))
+    lines = rows_of(first.select(F.col("value").cast("string")))
+    assert lines == rows_of(core.csv_encode_plain(spark, folder).select("value"))
+    assert {r.topic for r in first.select("topic").distinct().collect()} == {"enriched_trip"}
+    again = streams.enriched_topic_publish(spark, folder, str(tmp_path / "job"))
+    assert rows_of(again.select(F.col("value").cast("string"))) == lines
