@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.config import run_dir
+from pedalflow.config import run_dir, sized_broadcast
 from pedalflow.functions.csv import plain_line, quoted_line
 from pedalflow.functions.text import utf8_text
 from pedalflow.operators import enrich, stations as st
@@ -118,7 +118,7 @@ def trip_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_station_trips(spark: SparkSession, folder: str) -> DataFrame:
-    codes = F.broadcast(st.station_codes(feed.stations(spark, folder)))
+    codes = sized_broadcast(st.station_codes(feed.stations(spark, folder)), feed.station_lines(spark, folder))
     trips = feed.trips(spark, folder)
     out = (trips.join(codes.select(F.col("code").alias("_s")), F.col("start_station_code") == F.col("_s"), "left")
            .join(codes.select(F.col("code").alias("_e")), F.col("end_station_code") == F.col("_e"), "left")
