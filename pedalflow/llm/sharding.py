@@ -2,8 +2,10 @@
 
 Proportional stratified interleaving: the rows of each source are shuffled by
 a seeded hash and ranked, a row's place is its rank divided by its source's
-size, and all rows are sorted by place. Cutting that order into equal runs
-gives every shard the same share of every source, to within a row.
+size, and all rows are sorted by place. A seeded offset for each source, less
+than one rank, keeps sources with few rows from all having the same places.
+Cutting that order into equal runs gives every shard about the same share of
+every source, and of all small sources together.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFrame
     buckets = bucket_count(total)
     ties = ["_row.doc_id", "_row.text_crc32"]
     ranked = running_sum(rows, ["_source"], "_shuffle", ties, F.lit(1), "_rank", buckets)
-    placed = ranked.withColumn("_place", (F.col("_rank") + 0.5) / F.col("_rank_all"))
+    offset = unit_hash(F.lit(seed), F.col("_source"))
+    placed = ranked.withColumn("_place", (F.col("_rank") + offset) / F.col("_rank_all"))
     # An own table for the places: the second ranking reads it twice.
     placed = stored(placed.select("_row", "_source", "_place", "_shuffle"), "sharding")
     ordered = running_sum(placed, [], "_place", ["_source", "_shuffle", *ties], F.lit(1), "_position", buckets)
