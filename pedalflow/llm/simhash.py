@@ -90,16 +90,18 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicates(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """fingerprint and component_id for each distinct fingerprint of ``rows`` (doc_id, fingerprint).
+    """fingerprint, label and component_id for each distinct fingerprint of ``rows`` (doc_id, fingerprint).
 
+    label, the component's smallest fingerprint, tells components apart.
     component_id is the smallest doc_id that can be reached over links of at
-    most ``most_bits`` differing bits; null if all those ids are null.
+    most ``most_bits`` differing bits; null if all those ids are null. Several
+    components have the same one if ids are missing or repeated.
     """
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
     labels = connected_components(prints.select(F.col("fingerprint").alias("node")), close_pairs(prints, most_bits))
     labels = prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
     firsts = labels.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return stored(labels.join(firsts, "label").select("fingerprint", "component_id"), "simhash")
+    return stored(labels.join(firsts, "label").select("fingerprint", "label", "component_id"), "simhash")
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -120,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits:
                               fingerprint(docs["text"], width).alias("fingerprint")), "simhash")
     groups = near_duplicates(rows, most_bits)
     first = rows.join(small_side(groups), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    repeated = first.groupBy("component_id").count().where("count > 1").select("component_id")
+    repeated = first.groupBy("label").count().where("count > 1").select("label")
     if not repeated.isEmpty():
-        first = first.dropDuplicates(["component_id"])
+        first = first.dropDuplicates(["label"])
     return first.select("_doc.*")
