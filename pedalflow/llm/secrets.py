@@ -4,6 +4,8 @@ Passwords behind a keyword, access keys and long hex strings have patterns of
 their own. Other long strings are judged by two character Markov models, one of
 random strings and one of ordinary identifiers, both learned from labelled
 samples: a string is reported if its log-likelihood ratio favours the former.
+The samples are made here, from alphabets and words, so what is found in a text
+does not depend on the other texts.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm.shared import stored
@@ -27,6 +29,53 @@ RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=."
 #: Mean log-likelihood ratio per character, in nats, above which a string counts as random.
 LEAST_RATIO = 0.5
+#: Number of samples of each label.
+SAMPLES = 20_000
+_DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+#: What keys and tokens are written in: hex, base 32, base 36, base 62, both forms of base 64, and letters.
+KEY_ALPHABETS = (
+    _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER.upper() + "234567", _DIGITS + _LOWER, _DIGITS + _LOWER.upper(),
+    _DIGITS + _LOWER + _LOWER.upper(), _DIGITS + _LOWER + _LOWER.upper() + "+/", _DIGITS + _LOWER + _LOWER.upper() + "-_",
+    _LOWER + _LOWER.upper())
+#: Parts of identifiers, paths and compounds, in the languages they are mostly written in.
+WORDS = """
+    access account action active address after agent all amount and answer app archive array art async auth author auto
+    back backup base batch before begin between block board body book bool branch browser bucket buffer build button by
+    cache call cancel card case category center change channel char check child city class clean click client clock cloud
+    code collection color column command comment common company complete component config connection constant container
+    content context control convert cookie copy core count country create current customer daily data database date day
+    debug default delete delivery department description design detail device dialog digest directory disk display
+    distance document domain double down download driver duration dynamic edit element email empty enable encoding end
+    engine english entry environment error event every example exception exchange execute expected export express
+    extension external factory failed feature field file filter final find first flag folder font for form format forward
+    frame free from function game general generate get global graph green group guide handler hash head header health
+    height help hidden history home host hour house html icon identifier image import in index info initial inner input
+    insert install instance integer interface internal invalid invoice is item job join journal json key keyboard label
+    language large last layout left length level library license light limit line link list load local location lock log
+    login long machine mail main manager map market master match max media member memory menu merge message method
+    middle min minute missing mobile mode model module money month mouse move multi music name network new news next
+    node normal not note notification number object of office offset old on online open operation option order other
+    output over owner package page panel parent parse part password path pattern payment people percent permission person
+    phone photo picture place platform player plugin point policy position post power prefix preview previous price
+    primary print private process product profile program project property provider public publish purchase quality query
+    question queue quick random range rate read record red reference region register release remote remove render repeat
+    report request required reset resource response result return review right role root route row rule run sample save
+    scale schedule schema school science score screen script search second secret section security select send sequence
+    server service session set setting shadow shape share shift short show side sign simple single size small social
+    software sort source space special speed stack stage standard start state static station status step stop storage
+    store stream street string structure student style submit success summary support switch symbol sync system tab table
+    tag target task team template temp test text that the theme thread throw time title to token tool top total trace
+    track transaction transfer transform translation tree trigger true type under unique unit unknown up update upload
+    url user utility valid value variable vector version video view visible wait warning water way web week weight white
+    widget width window with word work worker world write year yellow zone
+    ability ation ing international ization ment ness responsibility tion
+    arbeit auf bericht beschreibung bund bundes der die ein einheit entwicklung ergebnis flug freundschaft gesellschaft
+    gesetz geschwindigkeit heit keit kranken lichkeit mannschaft nicht recht schaft schiff schicht schule staat sicher
+    stadt strasse und ung ver verkehr versicherung vertrag verwaltung wirtschaft wissenschaft zeichnung zeit zwischen
+    aujourd avec beaucoup bonjour chez compte dans donnees eau entreprise est eux fichier gouvernement heureux jour
+    les lieu mairie mente monde notre nouveaux pour quelque recherche reseau travail utilisateur vous
+    ayuntamiento cion ciudad con desarrollo empresa entre gobierno informacion mente mundo nuestro para por que rapida
+    servicio trabajo usuario""".split()
 _PARTS = "array<struct<gap:int,length:int,value:string>>"
 
 
@@ -67,6 +116,34 @@ def _pairs(value: Column) -> Column:
     return F.filter(F.zip_with(before, codes, lambda a, b: a * (len(ALPHABET) + 1) + b), lambda x: x.isNotNull())
 
 
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """``SAMPLES`` random strings and as many identifiers: value and random (the label), the same in each run.
+
+    The strings use each of ``KEY_ALPHABETS``. Identifiers are four of ``WORDS``
+    in lower, upper, camel or title case, joined by nothing or a separator;
+    a number follows some of the words.
+    """
+    def pick(most: Column | int, *of: Column | str) -> Column:
+        return F.pmod(F.xxhash64("id", *map(lambda x: F.lit(x) if isinstance(x, str) else x, of)), F.lit(most)).cast("int")
+
+    ids = spark.range(SAMPLES)
+    keys = ids.withColumn("_from", F.get(F.array(*map(F.lit, KEY_ALPHABETS)), pick(len(KEY_ALPHABETS), "alphabet")))
+    keys = keys.select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(32)), lambda k: F.substring(
+        F.col("_from"), pick(F.length("_from"), k) + 1, F.lit(1))), "").alias("value"), F.lit(True).alias("random"))
+    style = pick(4, "style")
+
+    def part(k: Column) -> Column:
+        word = F.get(F.split(F.lit(" ".join(WORDS)), " "), pick(len(WORDS), "word", k))
+        word = (F.when(style == 0, F.upper(word)).when((style == 1) | ((style == 2) & (k > 1)), F.initcap(word))
+                .otherwise(word))
+        number = pick(F.element_at(F.array(*[F.lit(10 ** n) for n in range(1, 5)]), pick(4, "digits", k) + 1), "number", k)
+        return F.concat(word, F.when(pick(6, "numbered", k) == 0, number.cast("string")).otherwise(""))
+    between = F.get(F.array(*map(F.lit, ("", "", "_", "_", "-", "/"))), pick(6, "between"))
+    names = ids.select(F.transform(F.sequence(F.lit(1), F.lit(4)), part).alias("_parts"), between.alias("_between")).select(
+        F.expr("array_join(_parts, _between)").alias("value"), F.lit(False).alias("random"))
+    return keys.unionByName(names)
+
+
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of random over ordinary for every character pair.
 
@@ -99,14 +176,12 @@ def scan(docs: DataFrame) -> DataFrame:
     """Secrets of each row of ``docs`` (doc_id, text): doc_id and spans, an array of (start, kind, end).
 
     Spans are in order of start, then kind (an index: the patterns' kinds, then
-    random). The models learn from the corpus itself: what the patterns found
-    is labelled random, long strings without a digit are ordinary. Random
-    strings that overlap a pattern's span are not reported again.
+    random). Random strings that overlap a pattern's span are not reported again.
     """
     rows, spans = find_spans(docs)
     guess = len(KINDS)
     candidate = F.col("kind") == guess
-    ratios = train(spans.where(~candidate | ~F.col("value").rlike("[0-9]")).select("value", (~candidate).alias("random")))
+    ratios = train(labelled_samples(docs.sparkSession))
     order = Window.partitionBy("row").orderBy("start", "kind")
     known_end = F.max(F.when(~candidate, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.min(F.when(~candidate, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
