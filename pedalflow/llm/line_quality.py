@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pedalflow.llm.shared import small_side, stored, words
 
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: A line is boilerplate in more of a host's texts than this number and this part.
-MOST_TEXTS, MOST_PART = 50, 0.001
+#: A line is boilerplate in more than this part of a host's texts, and in more than the few that may share it by chance.
+MOST_PART, CHANCE_TEXTS = 0.001, 5
 #: The part of its characters that a document may lose.
 MOST_LOST = 0.5
 
@@ -66,8 +66,8 @@ def frequent_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     """source and hash of the lines (source, hash, text_hash) that too many of a host's distinct texts have."""
     texts = lines.select("source", "hash", "text_hash").distinct().groupBy("source", "hash").count()
     limits = hosts.select(F.col("source").alias("_host"), F.greatest(
-        F.lit(float(MOST_TEXTS)), F.col("texts") * MOST_PART).alias("_limit"))
-    return (texts.where(F.col("count") > MOST_TEXTS).join(limits, F.col("source").eqNullSafe(F.col("_host")))
+        F.lit(float(CHANCE_TEXTS)), F.col("texts") * MOST_PART).alias("_limit"))
+    return (texts.where(F.col("count") > CHANCE_TEXTS).join(limits, F.col("source").eqNullSafe(F.col("_host")))
             .where(F.col("count") > F.col("_limit")).select("source", "hash"))
 
 
