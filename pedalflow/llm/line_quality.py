@@ -20,6 +20,10 @@ MOST_PART, CHANCE_TEXTS = 0.001, 5
 MOST_LOST = 0.5
 
 
+def _filled(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def _repeated_words(df: DataFrame) -> DataFrame:
     """Replace ``_words`` by ``n_repeat_words``: how many stand in a 3-word window that occurs again.
 
@@ -41,18 +45,18 @@ def _repeated_words(df: DataFrame) -> DataFrame:
         covered, F.lit(0).cast("long"), lambda n, x: n + x), F.lit(0))).drop("_again")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts for each row of ``docs`` (doc_id, text, source), and its distinct lines; null texts have none.
 
     Columns: doc_id, source, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, text_hash, n_chars and lines, an array of (hash, chars)
-    with the characters that all lines of this normal form have.
+    for each line that is not blank. Columns named in ``carried`` are kept.
     """
     text = F.coalesce("text", F.lit(""))
-    df = docs.select("doc_id", "source", text.alias("_text"), words(F.col("text")).alias("_words"),
-                     F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
+    df = docs.select("doc_id", "source", *carried, text.alias("_text"), words(F.col("text")).alias("_words"),
+                     F.filter(F.split(text, "\n"), _filled).alias("_lines"))
     df = df.select(
-        "doc_id", "source", "_words", F.size("_words").cast("long").alias("n_words"),
+        "doc_id", "source", *carried, "_words", F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -71,24 +75,42 @@ def frequent_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
             .where(F.col("count") > F.col("_limit")).select("source", "hash"))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """The counts of ``measure`` with lost_chars, base_failed and kept for each row of ``docs``.
-
-    A document fails with fewer than ``LEAST_WORDS`` words, with more than half
-    of its words in repeated windows, or if more than ``MOST_LOST`` of its
-    lines' characters are boilerplate of its source. A null source is a host.
-    """
-    rows = stored(measure(docs).withColumn("row", F.monotonically_increasing_id()), "line_quality")
-    lines = rows.select("row", "source", "text_hash", F.explode("lines").alias("_l")).select(
-        "row", "source", "text_hash", "_l.*")
+def _judged(measured: DataFrame) -> DataFrame:
+    """Add lost_chars, lost_lines (which of the lines are boilerplate; null if none), base_failed and kept."""
+    rows = stored(measured.withColumn("row", F.monotonically_increasing_id()), "line_quality")
+    lines = rows.select("row", "source", "text_hash", F.posexplode("lines").alias("nth", "_l")).select(
+        "row", "source", "text_hash", "nth", "_l.*")
     hosts = rows.select("source", "text_hash").distinct().groupBy("source").agg(F.count(F.lit(1)).alias("texts"))
     common = stored(frequent_lines(lines, hosts), "line_quality").select(F.col("source").alias("_host"), F.col("hash").alias("_hash"))
     lost = (lines.join(small_side(common), (F.col("hash") == F.col("_hash"))
                        & F.col("source").eqNullSafe(F.col("_host")), "left_semi")
-            .groupBy("row").agg(F.sum("chars").alias("lost_chars")))
+            .groupBy("row").agg(F.sum("chars").alias("lost_chars"), F.collect_list("nth").alias("lost_lines")))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     chars: Column = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
     return (rows.join(lost, "row", "left").withColumn("lost_chars", F.coalesce("lost_chars", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= MOST_LOST * chars))
             .drop("row", "lines", "text_hash"))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """The counts of ``measure`` with lost_chars, base_failed and kept for each row of ``docs``.
+
+    A document fails with fewer than ``LEAST_WORDS`` words, with more than half
+    of its words in repeated windows, or if more than ``MOST_LOST`` of its
+    lines' characters are boilerplate of its source. A null source is a host.
+    """
+    return _judged(measure(docs)).drop("lost_lines")
+
+
+def clean(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, their texts without boilerplate lines; other columns stay unchanged."""
+    kept = _judged(measure(docs.withColumn("_doc", F.struct("*")), "_doc")).where("kept").select(
+        "_doc", F.sort_array("lost_lines").alias("_lost"), F.split("_doc.text", "\n").alias("_all"))
+    filled = F.filter(F.transform("_all", lambda line, i: F.when(_filled(line), i)), lambda i: i.isNotNull())
+    kept = kept.withColumn("_filled", filled).withColumn("_gone", F.transform("_lost", lambda k: F.get("_filled", k)))
+    # What is left are the runs of lines after the start and after each lost line, up to the next one.
+    runs = F.transform(F.concat(F.array(F.lit(-1)), "_gone"), lambda at, k: F.slice(
+        "_all", at + 2, F.coalesce(F.get("_gone", k), F.size("_all")) - at - 1))
+    text = F.when(F.col("_lost").isNull(), F.col("_doc.text")).otherwise(F.array_join(F.flatten(runs), "\n"))
+    return kept.select(*[(text if c == "text" else F.col("_doc")[c]).alias(c) for c in docs.columns])
