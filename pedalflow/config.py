@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a dimension table may hold and still be shipped to every executor.
-# 2M station-sized rows stay far below the default driver result limit.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Size up to which a table is shipped to every executor, as its rows times the
+# usual width of their columns. In memory a table takes about twice as much.
+BROADCAST_BYTES = 128 << 20
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,7 +66,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def sized_broadcast(df: DataFrame, bound: DataFrame | None = None,
-                    limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    most_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Broadcast ``df`` only after checking its size.
 
     ``bound`` is a table with at least as many rows as ``df``, cheap to count
@@ -76,4 +76,4 @@ def sized_broadcast(df: DataFrame, bound: DataFrame | None = None,
     executor memory.
     """
     n = (bound if bound is not None else df).count()
-    return F.broadcast(df) if n <= limit_rows else df
+    return F.broadcast(df) if n * df._jdf.schema().defaultSize() <= most_bytes else df

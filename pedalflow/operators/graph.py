@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.config import BROADCAST_ROW_LIMIT, ensure_rdd_checkpoint_dir
+from pedalflow.config import ensure_rdd_checkpoint_dir, sized_broadcast
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -33,25 +33,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     normalised to sum 1 once. Iteration stops when one step changes no value
     by more than ``tol`` relative (the remaining error is about d/(1-d)
     times that). Each step shrinks the error by the damping factor, so the
-    loop always ends.
+    loop always ends. Without any edge there are no ranks.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     nodes = _cut(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
                  .distinct())
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     # A zero-weight link from every node to itself makes the aggregate emit
     # every node, so one join and one aggregate make an iteration.
     links = _cut(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                            F.lit(0.0).alias("p"))))
-    small = n <= BROADCAST_ROW_LIMIT
     y = nodes.withColumn("y", F.lit(1.0 / n))
 
     def step(cur: DataFrame) -> DataFrame:
-        side = cur.select(F.col("node").alias("src"), "y")
-        side = F.broadcast(side) if small else side
+        side = sized_broadcast(cur.select(F.col("node").alias("src"), "y"), nodes)
         return (links.join(side, "src").groupBy(F.col("dst").alias("node"))
                 .agg((F.lit(1.0 / n) + F.lit(damping) * F.sum(F.col("y") * F.col("p"))).alias("y")))
 

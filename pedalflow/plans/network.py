@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def station_clusters(spark: SparkSession, folder: str, k: int = 8, seed: int = 7
 
     Stations without usable coordinates (missing, out of range or 0,0) get no
     zone. Distances are taken on an equirectangular projection in km, so a
-    degree of longitude weighs what it measures at the stations' latitude.
+    degree of longitude weighs what it measures at the stations' latitude. If no
+    station has coordinates, there are no zones.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -42,8 +45,9 @@ def station_clusters(spark: SparkSession, folder: str, k: int = 8, seed: int = 7
     ok = row_checks(stations.withColumn("position", F.col("code"))).where("coords_ok").select(
         F.col("position").alias("code"))
     pts = stations.join(ok, "code")
-    mid_lat = pts.agg(F.avg("lat")).first()[0] or 0.0
-    import math
+    mid_lat = pts.agg(F.avg("lat")).first()[0]
+    if mid_lat is None:
+        return pts.select("code", "name", "lat", "lon", F.lit(0).alias("cluster"))
     pts = pts.withColumn("x", F.col("lon") * F.lit(111.32 * math.cos(math.radians(mid_lat)))).withColumn(
         "y", F.col("lat") * F.lit(110.57))
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
