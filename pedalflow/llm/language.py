@@ -15,10 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import hand_over_few
+from pedalflow.llm.shared import handing_over_few, row_key, stored, without
 
 UNKNOWN = "und"
-#: Training reads the start of so many documents per language, at most; they become a dictionary of limited size.
+#: Training reads a passage of so many documents per language, at most; they become a dictionary of limited size.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 800, 200, 64 << 10
 #: Texts are compressed whole, in blocks, so that the dictionary counts as much at a long text's end as at its start.
 BLOCK_BYTES, LEVEL = 1024, 6
@@ -40,8 +40,11 @@ def train(labelled: DataFrame) -> dict[str, bytes]:
         (hashed / F.lit(2.0 ** 64) + 0.5) * F.col("_n") < 4 * SAMPLE_DOCS)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
     chosen = likely.select("doc_id", "lang", nth.alias("_nth")).where(F.col("_nth") <= SAMPLE_DOCS)
+    # A passage from anywhere in the text, so that the end of long ones counts as much as their start.
+    passage = 8 * SAMPLE_CHARS
+    start = 1 + F.pmod(hashed, F.greatest(F.length("text") - passage, F.lit(0)) + 1)
     texts = (known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-             .select("lang", F.lower(F.substring("text", 1, 8 * SAMPLE_CHARS)).alias("text")).collect())
+             .select("lang", F.lower(F.substr("text", start.cast("int"), F.lit(passage))).alias("text")).collect())
     languages, samples = defaultdict(set), defaultdict(list)
     for row in texts:
         for line in row.text.split("\n"):
@@ -63,13 +66,20 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str = "te
     score 0 and undecided, as is every text if no language is known. Of equally
     short encodings the first language by name is named.
     """
-    hand_over_few(docs.sparkSession)
     found = docs.withColumn("_language", _classifier(dictionaries)(F.col(text)))
     return found.withColumns({
         "lang_pred": F.col("_language.lang"), "score": F.col("_language.score"),
         "undecided": F.col("_language.score") < NARROW_MARGIN}).drop("_language")
 
 
+def drop_undecided(docs: DataFrame, dictionaries: Mapping[str, bytes]) -> DataFrame:
+    """``docs`` without the texts that ``identify`` leaves undecided, null texts among them; columns are unchanged."""
+    with handing_over_few(docs.sparkSession):
+        marked = identify(docs.select("doc_id", "text", row_key(F.col("text")).alias("text_hash")), dictionaries)
+        dropped = stored(marked.where("undecided").select("doc_id", "text_hash").distinct(), "language")
+    return without(docs, dropped)
+
+
 def _classifier(dictionaries: Mapping[str, bytes]):
     contents = dict(sorted(dictionaries.items()))
 

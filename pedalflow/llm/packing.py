@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import hand_over_few, small_side, stored
+from pedalflow.llm.shared import handing_over_few, small_side, stored
 from pedalflow.llm.tokens import encoder, text_groups
 
 SEQUENCE_TOKENS = 1024
@@ -31,11 +31,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
 
     A document is its whole text's ids and ``end_id``; a null text has the
     latter only. Longer ones than ``size`` are cut: all pieces but the first
-    are full. ``nth`` numbers the pieces of one length within a task, ``part``.
+    are full. ``doc_tokens`` counts the document's ids, and ``nth`` numbers the
+    pieces of one length within a task, ``part``.
     """
-    hand_over_few(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
+    names = ["doc_id", "piece", "start", "length", "doc_tokens", "ids", "part", "nth"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, met = TaskContext.get().partitionId(), Counter()
@@ -47,14 +47,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        rows.append((doc_id, k, a, b - a, ids[4 * a:4 * b], part, met[b - a]))
+                        rows.append((doc_id, k, a, b - a, n, ids[4 * a:4 * b], part, met[b - a]))
                         met[b - a] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()),
-                    strict=True)], names)
+                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(),
+                                                pa.int32(), pa.int64()), strict=True)], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary, part int, nth long")
+        cut, "doc_id long, piece int, start long, length long, doc_tokens long, ids binary, part int, nth long")
 
 
 def best_two_fit(counts: Mapping[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -104,19 +104,28 @@ def _two_that_fit(lengths: list[int], left: Mapping[int, int], taken: Mapping[in
     return pair
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, a stored table with length, part and nth.
+def ranked_by_length(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """``pieces`` with ``_rank``, counted from 0 among those of equal length, and how many there are of each length.
 
-    Other columns are carried along, except part and nth. Those two and a small
-    table of how many pieces of each length the parts have give every piece its
-    rank, so the ids are not shuffled. At most ``size`` counts are sent to the
-    driver, whatever the number of pieces.
+    ``pieces`` is a stored table with length, part and nth, which the result
+    lacks. A small table of how many pieces of each length the parts have gives
+    every piece its rank, so nothing else is shuffled. One count for each
+    length is sent to the driver, whatever the number of pieces.
     """
-    spark = pieces.sparkSession
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = stored(pieces.groupBy("length", "part").count()
                    .withColumn("_base", F.coalesce(F.sum("count").over(before), F.lit(0))), "packing")
     counts = {r.length: r.n for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    ranked = pieces.join(small_side(parts.drop("count")), ["length", "part"]).withColumn("_rank", F.col("_base") + F.col("nth"))
+    return ranked.drop("part", "nth", "_base"), counts
+
+
+def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, a stored table with length, part and nth.
+
+    Other columns are carried along, except part and nth.
+    """
+    ranked, counts = ranked_by_length(pieces)
     slots, first = defaultdict(int), 0
     places = []
     for pattern, times in best_two_fit(counts, size):
@@ -126,9 +135,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             slots[length] += times
             offset += length
         first += times
-    plan = spark.createDataFrame(places, "length long, _from long, _to long, _shift long, offset long")
-    ranked = pieces.join(small_side(parts.drop("count")), ["length", "part"]).withColumn(
-        "_rank", F.col("_base") + F.col("nth"))
+    plan = pieces.sparkSession.createDataFrame(places, "length long, _from long, _to long, _shift long, offset long")
     return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (F.col("_rank") >= F.col("_from"))
                         & (F.col("_rank") < F.col("_to")))
             .select(*[ranked[c] for c in pieces.columns if c not in ("part", "nth")],
@@ -137,4 +144,6 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack all documents and keep their ids: one row per piece."""
-    return pack(stored(token_pieces(docs, tokenizer, end_id, size), "packing"), size)
+    with handing_over_few(docs.sparkSession):
+        pieces = stored(token_pieces(docs, tokenizer, end_id, size), "packing")
+    return pack(pieces, size)

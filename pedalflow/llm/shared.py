@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.config import BROADCAST_ROW_LIMIT, run_dir
+from pedalflow.config import run_dir, sized_broadcast
 
 #: White space that separates words: the space and code points 9 to 13.
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -28,20 +29,75 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hand_over_few(spark: SparkSession) -> None:
-    """Let Spark hand texts to Python in batches of at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES``.
+@contextmanager
+def handing_over_few(spark: SparkSession) -> Iterator[None]:
+    """Let jobs that run meanwhile hand texts to Python in batches of ``BATCH_ROWS`` rows and about ``BATCH_BYTES``.
 
     A batch is held several times over, by the executor and by its worker, and
-    Spark's usual 10,000 rows can be much text. This sets the Arrow batch limits
-    of the session.
+    Spark's usual 10,000 rows can be much text. The session's own limits are set
+    again afterwards.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    limits = {"spark.sql.execution.arrow.maxRecordsPerBatch": BATCH_ROWS, "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, limit in limits.items():
+            spark.conf.set(key, str(limit))
+        yield
+    finally:
+        for key, limit in before.items():
+            spark.conf.set(key, limit)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str, job: str) -> DataFrame:
+    """Store ``df`` sorted by ``order`` and add ``name``, each row's place from 1.
+
+    Tasks sort a range of rows each. A small table of how many rows each wrote
+    gives the number of its first one.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the lower 33 bits count a task's rows
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("_part", F.spark_partition_id()).withColumn("_place", place), job)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    parts = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    return rows.join(F.broadcast(parts), "_part").withColumn(name, F.col("_base") + F.col("_place") + 1).drop("_part", "_base", "_place")
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Broadcast a stored table if it is small; its row count is read from file footers."""
+    return sized_broadcast(df)
+
+
+def row_key(text: Column) -> Column:
+    """A hash of the text that tells rows with the same doc_id apart; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a stored table if its row count (read from file footers) allows it."""
-    return F.broadcast(df) if df.count() <= limit else df
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` (doc_id, text_hash), a stored table, lists."""
+    listed = small_side(dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+    return docs.join(listed, docs["doc_id"].eqNullSafe(F.col("_id")) & (row_key(docs["text"]) == F.col("_hash")), "left_anti")
+
+
+def keep_one(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group: that with the smallest doc_id, a null id last.
+
+    ``grouped`` has label, doc_id and text_hash for each row of ``docs``. Only the
+    rows to leave out are listed and looked up, so texts are not shuffled as
+    long as that list is small.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
+    firsts = grouped.groupBy("label").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = grouped.join(small_side(stored(firsts.select("label", "first.*").toDF("label", "missing", "_id", "_hash"), "groups")), "label")
+    first = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    rows = stored(marked.groupBy("doc_id", "text_hash", first.alias("first")).count(), "groups")
+    left = without(docs, rows.where(~F.col("first")))
+    repeated = rows.where(F.col("first") & (F.col("count") > 1))
+    if repeated.isEmpty():
+        return left
+    again = left.join(small_side(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))),
+                      left["doc_id"].eqNullSafe(F.col("_id")) & (row_key(left["text"]) == F.col("_hash")), "left_semi")
+    return without(left, repeated).unionByName(
+        again.withColumn("_key", row_key(again["text"])).dropDuplicates(["doc_id", "_key"]).drop("_key"))
 
 
 def words(text: Column) -> Column:

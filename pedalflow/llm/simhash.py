@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import hand_over_few, small_side, stored
+from pedalflow.llm.shared import handing_over_few, keep_one, row_key, stored
 from pedalflow.operators.graph import connected_components
 
 SHINGLE_WORDS, MOST_BITS, SEED = 3, 2, 42
@@ -104,10 +104,14 @@ def near_duplicates(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return stored(labels.join(firsts, "label").select("fingerprint", "label", "component_id"), "simhash")
 
 
+def _fingerprints(docs: DataFrame, width: int, *more: Column) -> DataFrame:
+    with handing_over_few(docs.sparkSession):
+        return stored(docs.select("doc_id", fingerprint(F.col("text"), width).alias("fingerprint"), *more), "simhash")
+
+
 def mark_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits) and component_id."""
-    hand_over_few(docs.sparkSession)
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), width).alias("fingerprint")), "simhash")
+    rows = _fingerprints(docs, width)
     return rows.join(near_duplicates(rows, most_bits), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -116,13 +120,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, most_bits:
     """``docs`` with one row for each group of near duplicates: that with the smallest doc_id.
 
     All columns stay unchanged. If several rows have that id, one of them stays.
+    Null texts and texts without words have equal fingerprints, so one of them
+    stays. An empty table stays empty.
     """
-    hand_over_few(docs.sparkSession)
-    rows = stored(docs.select(F.struct("*").alias("_doc"), docs["doc_id"].alias("doc_id"),
-                              fingerprint(docs["text"], width).alias("fingerprint")), "simhash")
-    groups = near_duplicates(rows, most_bits)
-    first = rows.join(small_side(groups), "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    repeated = first.groupBy("label").count().where("count > 1").select("label")
-    if not repeated.isEmpty():
-        first = first.dropDuplicates(["label"])
-    return first.select("_doc.*")
+    rows = _fingerprints(docs, width, row_key(F.col("text")).alias("text_hash"))
+    grouped = rows.join(near_duplicates(rows, most_bits).select("fingerprint", "label"), "fingerprint")
+    return keep_one(docs, grouped.select("label", "doc_id", "text_hash"))

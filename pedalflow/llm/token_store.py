@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.shared import hand_over_few
+from pedalflow.llm.shared import handing_over_few
 from pedalflow.llm.tokens import encoder, text_groups
 
 #: The dictionary is trained on so many documents, of each so many ids at most. Nothing else is sampled.
@@ -40,7 +40,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [x[:4 * SAMPLE_IDS] for x in encoder(tokenizer).encode(batch[0].to_pylist())]
+            ids = [x[:4 * SAMPLE_IDS] for x in encoder(tokenizer).encode(batch[0])]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     samples = sorted(bytes(r.ids) for r in texts.mapInArrow(encode, "ids binary").collect())
@@ -62,8 +62,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
     each other in the order of their texts.
     """
     spark = docs.sparkSession
-    hand_over_few(spark)
-    content = train_dictionary(docs, tokenizer)
+    with handing_over_few(spark):
+        content = train_dictionary(docs, tokenizer)
     name = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(name, content)], "hash string, content binary").write.parquet(f"{path}/dictionary")
     end = np.array([end_id], "<u4").tobytes()
@@ -98,8 +98,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
         if held:
             yield full()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(write, _BLOCKS).write.parquet(f"{path}/blocks"))
+    with handing_over_few(spark):
+        (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+         .mapInArrow(write, _BLOCKS).write.parquet(f"{path}/blocks"))
 
 
 _BLOCK_SCHEMA = pa.schema([

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Unicode's white space. Byte-level and word tokenizers alike start a new token before a run of it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-# Nor does a token reach from a letter to a full stop or the like, so a word counts as the same before any of them.
-_PIECE = re.compile(f"[{_SPACE}]*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{_SPACE}.,:;!?]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _REMEMBERED, _LONGEST = 800_000, 48
 
 
@@ -24,12 +19,52 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _bytes_in(characters: str) -> np.ndarray:
+    """For each value of a byte, whether it is one of ``characters``."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_SPACE, _POINT = _bytes_in("\t\n\v\f\r "), _bytes_in(".,:;!?")
+_LETTER = _bytes_in("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+# Unicode's other white space, as UTF-8, by its first byte.
+_WIDE_SPACE = np.array([list(c.encode().ljust(3, b"\0")) for c in (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")])
+_WIDE_FIRST = np.isin(np.arange(256), _WIDE_SPACE[:, 0])
+
+
+def piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start; ``data`` holds their UTF-8 bytes one after the other.
+
+    A piece is a run of white space and what follows up to the next one. Byte-level
+    and word tokenizers alike start a new token there. Nor does a token reach
+    from a letter to a full stop or the like, so these start a piece as well,
+    and a word is the same piece before any of them.
+    """
+    space = _SPACE[data]
+    wide = np.flatnonzero(_WIDE_FIRST[data])
+    if len(wide):
+        padded = np.concatenate([data[wide[0]:], np.zeros(2, np.uint8)])
+        at = wide - wide[0]
+        code = padded[at].astype(np.int32) << 16 | padded[at + 1].astype(np.int32) << 8
+        for size, mask in ((2, _WIDE_SPACE[:, 2] == 0), (3, _WIDE_SPACE[:, 2] > 0)):
+            known = _WIDE_SPACE[mask] @ np.array([1 << 16, 1 << 8, 1])
+            found = wide[np.isin(code if size == 2 else code | padded[at + 2], known)]
+            for k in range(size):
+                space[found + k] = True
+    starts = space.copy()
+    starts[1:] &= ~space[:-1]
+    points = np.flatnonzero(_POINT[data[1:]]) + 1
+    starts[points[_LETTER[data[points - 1]]]] = True
+    starts[text_starts] = True
+    return np.flatnonzero(starts)
+
+
 class TextEncoder:
     """Encodes texts, looking up the ids of words it has met before.
 
-    No token reaches from a word into the white space after it, so the ids of a
-    text are those of its pieces (white space, then a word) in a row. Most of a
-    corpus consists of recurring pieces; each is encoded once while remembered.
+    The ids of a text are those of its pieces in a row. Most of a corpus
+    consists of recurring pieces: Arrow numbers the distinct ones of some texts,
+    each is encoded once while remembered, and numpy lines up their ids.
     """
 
     def __init__(self, path: str):
@@ -38,21 +73,40 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
-        pieces = [_PIECE.findall(text or "") for text in texts]
-        needed = set(chain.from_iterable(pieces))
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        _, ends, content = texts.buffers()
+        bounds = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        data = np.frombuffer(content or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        if not len(data):
+            return [b""] * len(texts)
+        starts = piece_starts(data, bounds[:-1][np.diff(bounds) > 0])
+        pieces = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        ids, sizes = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        which = pieces.indices.to_numpy()
+        n = sizes[which]
+        after = np.cumsum(n)
+        # The k-th id of a piece stands k places after its first, in ``ids`` as in the result.
+        encoded = ids[np.repeat((np.cumsum(sizes) - sizes)[which] - after + n, n) + np.arange(after[-1])].tobytes()
+        cuts = 4 * np.append(0, after)[np.searchsorted(starts, bounds)]
+        return [encoded[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+    def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct ``pieces`` in a row, and how many each has."""
         if len(self._known) > _REMEMBERED:
             self._known = {}
-        new = list(needed.difference(self._known))
-        ids = {piece: array("I", found.ids).tobytes() for piece, found in zip(
-            new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-        self._known |= ids
-        encoded = [b"".join(map(self._known.__getitem__, row)) for row in pieces]
-        for piece in ids:
-            if len(piece) > _LONGEST:
-                del self._known[piece]
-        return encoded
+        ids = list(map(self._known.get, pieces))
+        new = [k for k, found in enumerate(ids) if found is None]
+        texts = pieces[new].tolist()
+        for k, piece, found in zip(new, texts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids[k] = array("I", found.ids).tobytes()
+            if len(piece) <= _LONGEST:
+                self._known[piece] = ids[k]
+        return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 @lru_cache(maxsize=2)
@@ -61,16 +115,13 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def text_groups(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[tuple[list, list]]:
-    """The batch's (doc_ids, texts) in consecutive groups of about ``most_bytes``, one text at least.
-
-    Only one group at a time is turned into Python strings.
-    """
+def text_groups(batch: pa.RecordBatch, most_bytes: int = 2 << 20) -> Iterator[tuple[list, pa.Array]]:
+    """The batch's (doc_ids, texts) in consecutive groups of about ``most_bytes``, one text at least."""
     sizes = pc.fill_null(pc.binary_length(batch[1]), 0).to_pylist()
     start = size = 0
     for end, n in enumerate(sizes, 1):
         size += n
         if size >= most_bytes or end == len(sizes):
             part = batch.slice(start, end - start)
-            yield part[0].to_pylist(), part[1].to_pylist()
+            yield part[0].to_pylist(), part[1]
             start, size = end, 0
