@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder) and its result is written as Parquet
-before the next one reads it, so a failure costs one stage.
+before the next one reads it, so a failure costs one stage. All stages but the
+last return rows of their input with all columns unchanged. They take null
+texts as empty ones, and rows with missing or repeated ids as documents of
+their own; an empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pedalflow.llm import exact_dedup, language, mixing, packing, simhash
 from pedalflow.llm.jobs import BYTE_TOKENIZER, END_ID
@@ -18,8 +20,7 @@ from pedalflow.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose language can be told."""
-    found = language.identify(docs.select(F.struct("*").alias("doc"), docs["text"].alias("text")), language.train(docs))
-    return found.where(~F.col("undecided")).select("doc.*")
+    return language.drop_undecided(docs, language.train(docs))
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +34,11 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and leave out documents until sources meet their targets; sort by training position."""
-    return mixing.in_training_order(mixing.mix_documents(docs))
+    """Repeat and leave out documents until sources meet their targets.
+
+    Packing places texts by length, so they are not sorted by training position first.
+    """
+    return mixing.taken_documents(mixing.mix_documents(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
