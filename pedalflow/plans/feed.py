@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.operators.decode import decode_trips, flag_trips
 from pedalflow.operators.metrics import distinct_trip_lines
 from pedalflow.operators.stations import latest_per_code
+from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.sources.lines import scan_station_lines
 from pedalflow.sources.tables import read_table
 from pedalflow.sources.topic import distinct_records
+from pedalflow.streaming.trip_table import read_trips
+
+#: The session setting that names the kept trips table which reports read.
+TRIP_TABLE = "pedalflow.trip_table"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,5 +62,13 @@ def flagged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trips counted once per line text, with parsed times."""
+    """Valid trips counted once per line text, with parsed times.
+
+    If the session setting ``pedalflow.trip_table`` names a table that
+    ``streaming.trip_table`` keeps, they are read from there. Else the whole
+    topic is decoded and its repeats are removed.
+    """
+    table = spark.conf.get(TRIP_TABLE, None)
+    if table:
+        return read_trips(spark, table).select(*TRIP_COLUMNS, F.col("start_time").alias("start_ts"), F.col("end_time").alias("end_ts"))
     return distinct_trip_lines(records(spark, folder))

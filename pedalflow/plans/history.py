@@ -11,7 +11,7 @@ from pedalflow.functions.text import utf8_text
 from pedalflow.operators import enrich
 from pedalflow.operators.decode import decode_trips, with_trip_columns
 from pedalflow.plans import feed
-from pedalflow.sources.kept import exists, read_months, sort_out, write_months
+from pedalflow.sources.kept import merge_months, sort_out
 from pedalflow.sources.topic import Topic, distinct_records, write_records
 from pedalflow.schemas import ENRICHED_FIELDS, TRIP_COLUMNS
 
@@ -38,30 +38,35 @@ def trip_file_to_topic(spark: SparkSession, folder: str) -> DataFrame:
                                             F.col("value").cast("string").alias("value"))
 
 
+def first_of_each_line(trips: DataFrame) -> DataFrame:
+    """One trip for each text in ``line``, that with the smallest (file_name, line_no)."""
+    first = F.min(F.struct(*_LINE_KEYS, *TRIP_COLUMNS)).alias("_r")
+    return trips.groupBy("line").agg(first).select("line", "_r.*").withColumn("month", F.substring("start_date", 1, 7))
+
+
 def load_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(trips, quarantine) for history lines.
+    """(trips, quarantine) for history lines; trips keep their text in ``line``.
 
     Lines decode by the trip topic's rules. Identical lines, within or across
     files, are one trip, kept at the smallest (file_name, line_no); the
     deduplication is one aggregate on the line, which no line dominates.
     """
     valid, rejected = decode_trips(lines, text_col="line", keep=_LINE_KEYS, binary=False, with_text=True)
-    first = (valid.groupBy("_text").agg(F.min(F.struct(*_LINE_KEYS, *TRIP_COLUMNS)).alias("_r"))
-             .select("_r.*"))
-    trips = first.withColumn("month", F.substring("start_date", 1, 7))
-    return trips, rejected.select("file_name", "line_no", "line")
+    return first_of_each_line(valid.withColumnRenamed("_text", "line")), rejected.select("file_name", "line_no", "line")
 
 
 def history_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the typed trips table, partitioned by month, and the quarantine below ``target``.
 
-    Loading into the same ``target`` again replaces the months loaded. By
-    default each run has its own folder.
+    Loading into the same ``target`` again adds the trips that are new, however
+    few a file has of a month, and changes no others. By default each run has
+    its own folder.
     """
     target = target or run_dir(spark, "history_load")
     trips, rejected = load_history(feed.trip_lines(spark, folder))
     rejected.write.mode("overwrite").parquet(target + "/quarantine")
-    return write_months(trips.select(*_LINE_KEYS, *TRIP_COLUMNS, "month"), target + "/trips")
+    table = merge_months(trips, target + "/trips", first_of_each_line, run_dir(spark, "history_load") + "/merged")
+    return table.drop("line")
 
 
 def trip_table_all_feeds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,7 +78,6 @@ def trip_table_all_feeds(spark: SparkSession, folder: str, target: str | None =
     quarantine. By default each run has its own folder.
     """
     target = target or run_dir(spark, "trip_table_all_feeds")
-    table = target + "/trips"
     files = feed.trip_lines(spark, folder).select("line", "file_name", "line_no")
     topic = distinct_records(feed.records(spark, folder), "partition", "offset", "value").select(
         utf8_text(F.col("value")).alias("line"), "partition", "offset", "value")
@@ -82,14 +86,9 @@ def trip_table_all_feeds(spark: SparkSession, folder: str, target: str | None =
     valid, _ = sort_out(rows, F.col("error").isNull(), target + "/arrivals")
     found = valid.select("line", *TRIP_COLUMNS, F.substring("start_date", 1, 7).alias("month"),
                          F.col("file_name").isNotNull().alias("in_history"), F.col("offset").isNotNull().alias("in_topic"))
-    if exists(spark, table):
-        kept = read_months(spark, table, found.schema)
-        found = found.unionByName(kept.join(found.select("month").distinct(), "month", "left_semi"))
-    merged = found.groupBy("line", *TRIP_COLUMNS, "month").agg(
-        F.bool_or("in_history").alias("in_history"), F.bool_or("in_topic").alias("in_topic"))
-    staged = run_dir(spark, "trip_table_all_feeds") + "/merged"  # the table cannot be read and replaced at once
-    merged.write.parquet(staged)
-    return write_months(spark.read.schema(merged.schema).parquet(staged), table)
+    return merge_months(found, target + "/trips", lambda rows: rows.groupBy("line", *TRIP_COLUMNS, "month").agg(
+        F.bool_or("in_history").alias("in_history"), F.bool_or("in_topic").alias("in_topic")),
+        run_dir(spark, "trip_table_all_feeds") + "/merged")
 
 
 def enrich_history_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pedalflow.plans import feed
 from pedalflow.schemas import ENRICHED_SUBJECT
 from pedalflow.sources.tables import table_path
 from pedalflow.sources.topic import Topic, distinct_records, read_records, write_records
-from pedalflow.streaming import enrichment, progress, tables
+from pedalflow.streaming import enrichment, progress, tables, trip_table
 
 
 def trip_topic(folder: str) -> Topic:
@@ -42,18 +42,24 @@ def enrich_by_key_csv(spark: SparkSession, folder: str) -> DataFrame:
     return run_keyed_csv(spark, trip_topic(folder), folder, run_dir(spark, "enrich_by_key_csv"))
 
 
-def enriched_topic_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def enriched_topic_publish(spark: SparkSession, folder: str, target: str | None = None,
+                           max_records: int | None = None) -> DataFrame:
     """Publish the keyed enrichment as the topic ``enriched_trip`` below ``target`` and read it like any topic.
 
     Called again with the same ``target``, it resumes from the checkpoint there
     and continues the offsets. By default each run has its own folder.
+    ``max_records`` limits what a micro-batch reads.
     """
     target = target or run_dir(spark, "enriched_topic_publish")
     sink = Topic(target + "/enriched_trip")
     query = enrichment.start(spark, trip_topic(folder), feed.stations(spark, folder), sink, target + "/checkpoint",
-                             target + "/quarantine", trigger={"availableNow": True})
-    query.awaitTermination()
-    enrichment.release(query)
+                             target + "/quarantine", max_records_per_batch=max_records,
+                             trigger={"processingTime": "0 seconds"} if max_records else {"availableNow": True})
+    if max_records:
+        enrichment.run_to_end(query)
+    else:
+        query.awaitTermination()
+        enrichment.release(query)
     return read_records(spark, sink)
 
 
@@ -163,3 +169,29 @@ def running_departures_stream(spark: SparkSession, folder: str) -> DataFrame:
 def retry_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The topic without messages that repeat a value sent within the hour before."""
     return _settled(spark, folder, "retry_dedup_stream", tables.WithoutRetries())
+
+
+def trip_topic_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the topic's trips into the table kept at ``target``/trips, which reports can read instead of the topic.
+
+    Called again with the same ``target``, it resumes and merges what has
+    arrived. By default each run has its own folder.
+    """
+    target = target or run_dir(spark, "trip_topic_table")
+    trip_table.start_trip_table(spark, trip_topic(folder), f"{target}/trips", f"{target}/quarantine", f"{target}/checkpoint",
+                                {"availableNow": True}).awaitTermination()
+    return trip_table.read_trips(spark, f"{target}/trips").select(*trip_table.COLUMNS)
+
+
+def trip_topic_by_station(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Republish the trip topic as ``target``/trips_by_station, where a station's trips share a partition.
+
+    Called again with the same ``target``, it resumes and continues the offsets.
+    By default each run has its own folder.
+    """
+    target = target or run_dir(spark, "trip_topic_by_station")
+    topic = f"{target}/trips_by_station"
+    tables.start_by_station(spark, trip_topic(folder), Topic(topic), f"{target}/quarantine", f"{target}/checkpoint",
+                            trigger={"availableNow": True}).awaitTermination()
+    return spark.read.parquet(topic).select("source_partition", "source_offset", F.col("key").cast("string").alias("key"), "value",
+                                            "topic", "partition", "offset")

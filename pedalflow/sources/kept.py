@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pedalflow.sources.files import exists, file_system
+
 
 def sort_out(rows: DataFrame, accepted: Column, path: str) -> tuple[DataFrame, DataFrame]:
     """Write ``rows`` once, accepted and rejected ones in separate folders, and return both as read back.
@@ -31,20 +35,31 @@ def write_months(table: DataFrame, path: str) -> DataFrame:
     return read_months(table.sparkSession, path, table.schema)
 
 
+def merge_months(found: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame], staging: str) -> DataFrame:
+    """Merge ``found`` into the table kept by month at ``path`` and read all of it back.
+
+    ``combine`` gets the new rows and those that the table has of the same
+    months, and returns them with one row for each thing. ``staging`` is a new
+    folder, as a table cannot be read and replaced at once.
+    """
+    spark = found.sparkSession
+    if exists(spark, path):
+        kept = read_months(spark, path, found.schema)
+        found = found.unionByName(kept.join(found.select("month").distinct(), "month", "left_semi"))
+    merged = combine(found)
+    merged.write.parquet(staging)
+    return write_months(spark.read.schema(merged.schema).parquet(staging), path)
+
+
 def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema).parquet(path).withColumn("month", F.coalesce("month", F.lit("")))
             .select(*schema.fieldNames()))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _last_version(spark: SparkSession, path: str) -> int:
     """The number of the last version written to its end; 0 if there is none."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    fs, pattern = file_system(spark, f"{path}/version=*/_SUCCESS")
+    found = fs.globStatus(pattern)
     return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found or []), default=0)
 
 

@@ -26,8 +26,8 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     scanned = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
                .text(folder)
                .select(F.col("value").alias("line"),
-                       F.url_decode(F.regexp_replace(F.regexp_replace(
-                           F.col("_metadata.file_path"), "^[a-z]+:/*", "/"), "\\+", "%2B"))
+                       # The path in the file's URI, whatever its scheme and host; a plus sign there is no space.
+                       F.url_decode(F.regexp_replace(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), "\\+", "%2B"))
                        .alias("_path"),
                        F.col("_metadata.file_block_start").alias("_split"),
                        F.monotonically_increasing_id().alias("_seq")))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.sources.topic import Topic, read_records, stream_records
-from pedalflow.streaming.batches import BatchFolders, last_batch
+from pedalflow.sources.files import last_batch
+from pedalflow.sources.topic import Topic, read_records
+from pedalflow.streaming.batches import BatchFolders, start_batches
 
 #: Times, in microseconds, before and after all records.
 START, END = -(1 << 62), 1 << 62
@@ -80,9 +81,7 @@ def start(spark: SparkSession, source: Topic, rule: Rule, table: str, checkpoint
             f"{table}/batch={batch_id}")
         folders.drop_old(batch_id)
 
-    return (stream_records(spark, source, max_files_per_batch=max_files_per_batch).writeStream
-            .foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    return start_batches(spark, source, run_batch, checkpoint, trigger, max_files=max_files_per_batch)
 
 
 def unsettled(spark: SparkSession, rule: Rule, checkpoint: str) -> DataFrame | None:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.functions.text import utf8_text, utc_instant
 from pedalflow.operators.decode import decode_enriched, with_trip_columns
-from pedalflow.sources.topic import Topic, stream_records
-from pedalflow.streaming.batches import BatchFolders, exists, first_deliveries, last_batch
+from pedalflow.sources.topic import Topic, stream_records, write_records
+from pedalflow.sources.files import exists, last_batch
+from pedalflow.streaming.batches import BatchFolders, Deliveries, start_batches
 
 
 #: Rows of a written file, about.
@@ -48,14 +49,14 @@ def start_archive(spark: SparkSession, source: Topic, table: str, checkpoint: st
     Copies an at-least-once upstream repeated are removed, in whichever batch
     they arrive; values are not decoded or validated.
     """
+    deliveries = Deliveries(spark, checkpoint.rstrip("/") + "_delivered")
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(batch, checkpoint.rstrip("/") + "_delivered", batch_id).persist()
+        rows = deliveries.first(batch, batch_id).persist()
         _write_batch(rows.withColumn("day", utc_date(F.col("timestamp"))), table, batch_id, "day", rows.count())
         rows.unpersist()
 
-    return (stream_records(spark, source).writeStream.foreachBatch(run_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .start())
+    return start_batches(spark, source, run_batch, checkpoint, trigger)
 
 
 def utc_date(ts: F.Column) -> F.Column:
@@ -70,8 +71,10 @@ def start_enriched_load(spark: SparkSession, source: Topic, table: str, quaranti
     Lines that do not decode go to the quarantine table with partition,
     offset and the value as text.
     """
+    deliveries = Deliveries(spark, checkpoint.rstrip("/") + "_delivered")
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = first_deliveries(batch, checkpoint.rstrip("/") + "_delivered", batch_id).persist()
+        recs = deliveries.first(batch, batch_id).persist()
         decoded, rejected = decode_enriched(recs, keep=("partition", "offset", "timestamp"))
         decoded = decoded.withColumn("day", utc_date(F.col("timestamp"))).drop("timestamp")
         _write_batch(decoded, table, batch_id, "day", recs.count())
@@ -80,9 +83,32 @@ def start_enriched_load(spark: SparkSession, source: Topic, table: str, quaranti
          .partitionBy("batch").parquet(quarantine))
         recs.unpersist()
 
-    return (stream_records(spark, source).writeStream.foreachBatch(run_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .start())
+    return start_batches(spark, source, run_batch, checkpoint, trigger)
+
+
+def start_by_station(spark: SparkSession, source: Topic, sink: Topic, quarantine: str, checkpoint: str,
+                     partitions: int = 8, trigger: dict | None = None) -> StreamingQuery:
+    """Republish valid trip records keyed by start station; a station's trips share a partition of ``sink``, in order.
+
+    Each record says where it came from in source_partition and source_offset.
+    Its value is unchanged, and its key is the station code as plain decimal
+    text. Rejected records go to ``quarantine`` as they came.
+    """
+    deliveries = Deliveries(spark, checkpoint.rstrip("/") + "_delivered")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        records = deliveries.first(batch, batch_id)
+        rows = with_trip_columns(records.select(
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "value",
+            utf8_text(F.col("value")).alias("line")), "line").persist()
+        (rows.where(F.col("error").isNotNull()).select("source_partition", "source_offset", "value", "error")
+         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        trips = rows.where(F.col("error").isNull()).select(
+            F.col("start_station_code").cast("string").alias("key"), "value", "source_partition", "source_offset")
+        write_records(trips, sink, batch_id, keyed=(partitions, ("source_partition", "source_offset")))
+        rows.unpersist()
+
+    return start_batches(spark, source, run_batch, checkpoint, trigger)
 
 
 def valid_trip_stream(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
