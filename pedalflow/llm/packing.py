@@ -24,6 +24,8 @@ from pedalflow.llm.shared import handing_over_few, small_side, stored
 from pedalflow.llm.tokens import encoder, text_groups
 
 SEQUENCE_TOKENS = 1024
+#: Words that a worker remembers; few enough to leave memory to what else runs in the same session.
+REMEMBERED = 150_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -42,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
         for batch in batches:
             for doc_ids, texts in text_groups(batch):
                 rows = []
-                for doc_id, ids in zip(doc_ids, encoder(tokenizer).encode(texts), strict=True):
+                for doc_id, ids in zip(doc_ids, encoder(tokenizer, REMEMBERED).encode(texts), strict=True):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % size + 1, n + 1, size)]

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_REMEMBERED, _LONGEST = 800_000, 48
+#: So many words are remembered before older ones are forgotten (some 200 bytes each), if they are not longer than this.
+REMEMBERED, _LONGEST = 800_000, 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,11 +68,13 @@ class TextEncoder:
     each is encoded once while remembered, and numpy lines up their ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_file(path)
+        self._remembered = remembered
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
@@ -97,10 +100,15 @@ class TextEncoder:
 
     def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct ``pieces`` in a row, and how many each has."""
-        if len(self._known) > _REMEMBERED:
-            self._known = {}
+        if len(self._known) > self._remembered:
+            self._known, self._older = {}, self._known  # words in use move over, the others go next time
         ids = list(map(self._known.get, pieces))
-        new = [k for k, found in enumerate(ids) if found is None]
+        new = []
+        for k in [k for k, found in enumerate(ids) if found is None]:
+            if (found := self._older.get(pieces[k])) is not None:
+                ids[k] = self._known[pieces[k]] = found
+            else:
+                new.append(k)
         texts = pieces[new].tolist()
         for k, piece, found in zip(new, texts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids[k] = array("I", found.ids).tobytes()
@@ -110,9 +118,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """One encoder per process, so a worker's later tasks find the words of earlier ones."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
 
 
 def text_groups(batch: pa.RecordBatch, most_bytes: int = 2 << 20) -> Iterator[tuple[list, pa.Array]]:
