@@ -127,11 +127,17 @@ def with_enriched_columns(df: DataFrame, text: str, short_name_type: str = "int"
                                                 for n, _ in ENRICHED_FIELDS]))
 
 
+def flag_enriched(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                  short_name_type: str = "int") -> DataFrame:
+    """Every record with its 14 fields and ``decoded``; one that fails has its text in ``value`` instead."""
+    text = utf8_text(F.col("value"))
+    staged = with_enriched_columns(records.select(*keep, text.alias("_text")), "_text", short_name_type)
+    return staged.select(*keep, *[name for name, _ in ENRICHED_FIELDS], F.col("_ok").alias("decoded"),
+                         F.when(~F.col("_ok"), F.col("_text")).alias("value"))
+
+
 def decode_enriched(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                     short_name_type: str = "int") -> tuple[DataFrame, DataFrame]:
     """(decoded rows, quarantine) for enriched CSV lines in topic records."""
-    text = utf8_text(F.col("value"))
-    staged = with_enriched_columns(records.select(*keep, text.alias("_text")), "_text", short_name_type)
-    decoded = staged.where("_ok").drop("_text", "_ok")
-    rejected = staged.where(~F.col("_ok")).select(*keep, F.col("_text").alias("value"))
-    return decoded, rejected
+    flagged = flag_enriched(records, keep, short_name_type)
+    return flagged.where("decoded").drop("decoded", "value"), flagged.where("not decoded").select(*keep, "value")

@@ -33,9 +33,11 @@ def by_position(trips: DataFrame, stations: DataFrame, order: tuple[str, str] =
 
     This is the positional enrichment mode: station codes play
     no part, and surplus trips or stations give nothing. Trips are numbered
-    with bucketed dense positions, so no single task sorts the whole batch.
+    with bucketed dense positions, so no single task sorts the whole batch, and
+    only as many as there are stations.
     """
-    numbered = dense_position(trips, order[0], order[1], "position")
+    last = stations.agg(F.max("position")).first()[0]
+    numbered = dense_position(trips, order[0], order[1], "position", first=0 if last is None else last + 1)
     side = stations.select("position", *STATION_COLUMNS)
     joined = numbered.join(sized_broadcast(side, bound), "position", "inner")
     return joined.select("position", *keep, *TRIP_COLUMNS, *STATION_COLUMNS)

@@ -19,11 +19,12 @@ DEFAULT_SPAN = 1 << 20
 
 
 def dense_position(df: DataFrame, major: str, minor: str, name: str = "position",
-                   span: int = DEFAULT_SPAN) -> DataFrame:
+                   span: int = DEFAULT_SPAN, first: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based rank of each row in (major, minor) order.
 
     (major, minor) must be unique. Positions run 0..n-1 and do not depend on
-    how the input is stored or split.
+    how the input is stored or split. With ``first``, only so many rows are
+    kept; buckets after them are dropped before anything is shuffled.
     """
     bucketed = df.withColumn("_bucket", F.floor(F.col(minor) / F.lit(span)))
     counts = bucketed.groupBy(major, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
@@ -33,10 +34,13 @@ def dense_position(df: DataFrame, major: str, minor: str, name: str = "position"
     before = Window.orderBy(major, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(major, "_bucket",
                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
+    if first is not None:
+        bases = bases.where(F.col("_base") < first)
     inside = Window.partitionBy(major, "_bucket").orderBy(minor)
-    return (bucketed.join(F.broadcast(bases), [major, "_bucket"])
-            .withColumn(name, (F.col("_base") + F.row_number().over(inside) - 1).cast("bigint"))
-            .drop("_bucket", "_base"))
+    numbered = (bucketed.join(F.broadcast(bases), [major, "_bucket"])
+                .withColumn(name, (F.col("_base") + F.row_number().over(inside) - 1).cast("bigint"))
+                .drop("_bucket", "_base"))
+    return numbered if first is None else numbered.where(F.col(name) < first)
 
 
 def fixed_batches(df: DataFrame, position: str, size: int, name: str = "batch_id") -> DataFrame:

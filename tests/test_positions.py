@@ -1,6 +1,7 @@
 """Pairing by row position in all its forms, and conforming to a registered schema, against plain re-statements."""
 
 from pedalflow.functions.avro import decode_framed
+from pedalflow.operators.position import dense_position
 from pedalflow.operators.registry import schemas_by_id
 from pedalflow.plans import core, feed, outputs, streams
 from pedalflow.schemas import ENRICHED_COLUMNS, ENRICHED_FIELDS, STATION_COLUMNS, TRIP_COLUMNS
@@ -55,3 +56,12 @@ def test_rows_conform_to_the_registered_schema(spark, data_root):
     got = outputs.schema_conform(spark, folder)
     assert dict(got.dtypes)["short_name"] == "int"
     assert {(r.partition, r.offset, r.station_position): list(r)[3:] for r in got.collect()} == want and want
+
+
+def test_numbering_only_the_first_rows(spark):
+    rows = spark.createDataFrame([(p, 3 * o) for p in (2, 0, 1) for o in range(20)], "major int, minor long")
+    want = [tuple(r) for r in dense_position(rows, "major", "minor", span=8).orderBy("position").collect()]
+    assert [r[2] for r in want] == list(range(60))
+    for first in (0, 1, 25, 60, 99):
+        got = dense_position(rows, "major", "minor", span=8, first=first).orderBy("position").collect()
+        assert [tuple(r) for r in got] == want[:first]
