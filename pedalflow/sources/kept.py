@@ -56,6 +56,19 @@ def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame
             .select(*schema.fieldNames()))
 
 
+def newest_parts(spark: SparkSession, path: str, key: str, below: int | None = None) -> list[str]:
+    """Of the folders ``<key>=<value>/batch=<id>`` at ``path``, the last batch of each value, or the last ``below`` an id."""
+    fs, pattern = file_system(spark, f"{path}/{key}=*/batch=*")
+    newest: dict[str, tuple[int, str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath()
+        batch = int(folder.getName().removeprefix("batch="))
+        if below is None or batch < below:
+            value = folder.getParent().getName()
+            newest[value] = max(newest.get(value, (-1, "")), (batch, folder.toString()))
+    return [folder for _, folder in newest.values()]
+
+
 def _last_version(spark: SparkSession, path: str) -> int:
     """The number of the last version written to its end; 0 if there is none."""
     fs, pattern = file_system(spark, f"{path}/version=*/_SUCCESS")

@@ -9,7 +9,6 @@ the connector on the classpath.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.config import run_dir
 from pedalflow.schemas import RECORD
-from pedalflow.sources.files import delete, exists, move
+from pedalflow.sources.files import delete, exists, file_system, move
 
 
 @dataclass(frozen=True)
@@ -28,10 +27,10 @@ class Topic:
     options: dict = field(default_factory=dict)
 
 
-def _stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """File stream sources need a folder or a glob; make a file into a glob."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    fs, jpath = file_system(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -62,7 +61,7 @@ def stream_records(spark: SparkSession, topic: Topic, max_records_per_batch: int
     reader = spark.readStream.schema(RECORD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return reader.parquet(_stream_path(topic.location)).select(*RECORD.fieldNames())
+    return reader.parquet(stream_path(spark, topic.location)).select(*RECORD.fieldNames())
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalflow.functions.text import utc_instant, utf8_text
 from pedalflow.operators.decode import with_trip_columns
 from pedalflow.schemas import TRIP_COLUMNS, TRIP_FIELDS, ddl
-from pedalflow.sources.files import file_system
+from pedalflow.sources.kept import newest_parts
 from pedalflow.sources.topic import Topic
 from pedalflow.streaming.batches import Deliveries, start_batches
 
@@ -26,18 +26,11 @@ COLUMNS = ["line", *TRIP_COLUMNS, "start_time", "end_time", "first_seen", "last_
 
 def read_trips(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
     """The table's rows and their ``month``, as of the last batch or of the last one ``below`` a batch id."""
-    fs, pattern = file_system(spark, f"{table}/month=*/batch=*")
-    newest: dict[str, tuple[int, str]] = {}
-    for status in fs.globStatus(pattern) or []:
-        path = status.getPath()
-        batch = int(path.getName().removeprefix("batch="))
-        if below is None or batch < below:
-            month = path.getParent().getName()
-            newest[month] = max(newest.get(month, (-1, "")), (batch, path.toString()))
+    newest = newest_parts(spark, table, "month", below)
     if not newest:
         return spark.createDataFrame([], _SCHEMA + ", month string")
     rows = (spark.read.schema(_SCHEMA + ", month string, batch long").option("basePath", table)
-            .parquet(*[path for _, path in newest.values()]))
+            .parquet(*newest))
     return rows.withColumn("month", F.coalesce("month", F.lit(""))).drop("batch")
 
 
