@@ -8,7 +8,7 @@ as one string. All of it are column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A turn is START role BREAK text END.
@@ -28,6 +28,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def transcript_events(turns: DataFrame) -> DataFrame:
+    """The event log of finished transcripts (conv_id, turn, role, text): each row is a message in one delta.
+
+    Rows with the same turn are messages of their own, in the order of role and text.
+    """
+    nth = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
+    return turns.select("conv_id", F.struct("turn", nth.alias("nth")).alias("message"), F.lit(0).alias("seq"),
+                        F.lit(DELTA).alias("kind"), "role", "text")
+
+
 def fold_messages(events: DataFrame) -> DataFrame:
     """One row per message of ``events``: conv_id, message, role and text.
 

@@ -172,16 +172,28 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return total / F.greatest(F.length(value), F.lit(1))
 
 
-def scan(docs: DataFrame) -> DataFrame:
+def precision_and_recall(samples: DataFrame, ratios: list[float]) -> tuple[float | None, float | None]:
+    """How many values taken for random are, and how many random ones are found, on ``samples`` not trained on.
+
+    A share of nothing is None.
+    """
+    taken, random = randomness(F.col("value"), ratios) > LEAST_RATIO, F.col("random")
+    row = samples.where(F.col("value").isNotNull() & random.isNotNull()).agg(
+        F.count_if(taken & random).alias("hits"), F.count_if(taken).alias("taken"), F.count_if(random).alias("random")).first()
+    return (row.hits / row.taken if row.taken else None), (row.hits / row.random if row.random else None)
+
+
+def scan(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Secrets of each row of ``docs`` (doc_id, text): doc_id and spans, an array of (start, kind, end).
 
-    Spans are in order of start, then kind (an index: the patterns' kinds, then
+    ``samples`` (value, random) replace ``labelled_samples`` as what random
+    strings and identifiers look like. Spans are in order of start, then kind (an index: the patterns' kinds, then
     random). Random strings that overlap a pattern's span are not reported again.
     """
     rows, spans = find_spans(docs)
     guess = len(KINDS)
     candidate = F.col("kind") == guess
-    ratios = train(labelled_samples(docs.sparkSession))
+    ratios = train(labelled_samples(docs.sparkSession) if samples is None else samples)
     order = Window.partitionBy("row").orderBy("start", "kind")
     known_end = F.max(F.when(~candidate, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.min(F.when(~candidate, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
