@@ -195,8 +195,9 @@ def scan(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     candidate = F.col("kind") == guess
     ratios = train(labelled_samples(docs.sparkSession) if samples is None else samples)
     order = Window.partitionBy("row").orderBy("start", "kind")
+    back = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"))  # a frame that grows costs one step a row
     known_end = F.max(F.when(~candidate, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.min(F.when(~candidate, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    next_start = F.min(F.when(~candidate, F.col("start"))).over(back.rowsBetween(Window.unboundedPreceding, -1))
     free = (F.coalesce(known_end, F.lit(0)) <= F.col("start")) & (F.coalesce(next_start, F.col("end")) >= F.col("end"))
     # Numbers alone, such as those of accounts, are not keys.
     random = candidate & free & F.col("value").rlike("[A-Za-z]") & (randomness(F.col("value"), ratios) > LEAST_RATIO)
