@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: So many words are remembered before older ones are forgotten (some 200 bytes each), if they are not longer than this.
-REMEMBERED, _LONGEST = 800_000, 48
+#: So many words are remembered before rare ones are forgotten (some 40 bytes each), if they are not longer than this.
+REMEMBERED, _LONGEST = 400_000, 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,8 +64,9 @@ class TextEncoder:
     """Encodes texts, looking up the ids of words it has met before.
 
     The ids of a text are those of its pieces in a row. Most of a corpus
-    consists of recurring pieces: Arrow numbers the distinct ones of some texts,
-    each is encoded once while remembered, and numpy lines up their ids.
+    consists of recurring pieces: Arrow numbers the distinct ones of some texts
+    and finds those that are remembered, the others are encoded, and numpy lines
+    up the ids. What is remembered lies in a few arrays, not in Python objects.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
@@ -73,8 +74,9 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_file(path)
         self._remembered = remembered
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        # The words, how many ids each has, these ids in a row, and which words were met again lately.
+        self._words = pa.array([], pa.large_string())
+        self._sizes, self._ids, self._met = np.zeros(0, np.int64), np.zeros(0, "<u4"), np.zeros(0, bool)
 
     def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
@@ -89,32 +91,41 @@ class TextEncoder:
         starts = piece_starts(data, bounds[:-1][np.diff(bounds) > 0])
         pieces = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        ids, sizes = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        ids, sizes = self._ids_of(pieces.dictionary)
         which = pieces.indices.to_numpy()
-        n = sizes[which]
-        after = np.cumsum(n)
-        # The k-th id of a piece stands k places after its first, in ``ids`` as in the result.
-        encoded = ids[np.repeat((np.cumsum(sizes) - sizes)[which] - after + n, n) + np.arange(after[-1])].tobytes()
-        cuts = 4 * np.append(0, after)[np.searchsorted(starts, bounds)]
+        encoded = _runs(ids, sizes, which).tobytes()
+        cuts = 4 * np.append(0, np.cumsum(sizes[which]))[np.searchsorted(starts, bounds)]
         return [encoded[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
-    def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct ``pieces`` in a row, and how many each has."""
-        if len(self._known) > self._remembered:
-            self._known, self._older = {}, self._known  # words in use move over, the others go next time
-        ids = list(map(self._known.get, pieces))
-        new = []
-        for k in [k for k, found in enumerate(ids) if found is None]:
-            if (found := self._older.get(pieces[k])) is not None:
-                ids[k] = self._known[pieces[k]] = found
-            else:
-                new.append(k)
-        texts = pieces[new].tolist()
-        for k, piece, found in zip(new, texts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids[k] = array("I", found.ids).tobytes()
-            if len(piece) <= _LONGEST:
-                self._known[piece] = ids[k]
-        return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = pc.fill_null(pc.index_in(pieces, value_set=self._words), -1).to_numpy().astype(np.int64)
+        self._met[at[at >= 0]] = True
+        new = np.flatnonzero(at < 0)
+        words = pieces.take(pa.array(new))
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        at[new] = len(self._sizes) + np.arange(len(new))
+        sizes = np.append(self._sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), "<u4"))
+        self._remember(pa.concat_arrays([self._words, words]), sizes, ids)
+        return _runs(ids, sizes, at), sizes[at]
+
+    def _remember(self, words: pa.LargeStringArray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Keep ``words``, of which the last are new, but for long ones; if they are too many, only those met again, and new ones."""
+        old = len(self._met)
+        keep = pc.less_equal(pc.binary_length(words), _LONGEST).to_numpy(zero_copy_only=False).copy()
+        met = np.append(self._met, np.zeros(len(words) - old, bool))
+        if len(words) > self._remembered:
+            keep[:old] &= self._met
+            met[:] = False
+        self._words, self._sizes, self._ids, self._met = words.filter(pa.array(keep)), sizes[keep], ids[np.repeat(keep, sizes)], met[keep]
+
+
+def _runs(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """``ids`` holds runs of ``sizes``: the ids of the runs numbered ``which``, in a row."""
+    n = sizes[which]
+    # The k-th id of a run stands k places after its first, in ``ids`` as in the result.
+    return ids[np.repeat((np.cumsum(sizes) - sizes)[which] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 @lru_cache(maxsize=2)
