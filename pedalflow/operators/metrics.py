@@ -23,6 +23,12 @@ def distinct_trip_lines(records: DataFrame) -> DataFrame:
     return with_times(trips)
 
 
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """Trips as ``distinct_trip_lines`` has them, and ``first_seen``, when the first record of each reached the topic."""
+    lines = records.groupBy(utf8_text(F.col("value")).alias("_line")).agg(F.min("timestamp").alias("first_seen"))
+    return with_times(with_trip_columns(lines, "_line").where(F.col("error").isNull()).drop("error", "_line"))
+
+
 def with_times(trips: DataFrame) -> DataFrame:
     start, end = utc_instant(F.col("start_date")), utc_instant(F.col("end_date"))
     return trips.withColumn("start_ts", start).withColumn("end_ts", end)

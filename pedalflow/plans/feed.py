@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators.decode import decode_trips, flag_trips
-from pedalflow.operators.metrics import distinct_trip_lines
+from pedalflow.operators.metrics import distinct_trip_lines, first_arrivals
 from pedalflow.operators.stations import latest_per_code
 from pedalflow.schemas import TRIP_COLUMNS
 from pedalflow.sources.lines import scan_station_lines
@@ -69,6 +69,14 @@ def distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
     topic is decoded and its repeats are removed.
     """
     table = spark.conf.get(TRIP_TABLE, None)
-    if table:
-        return read_trips(spark, table).select(*TRIP_COLUMNS, F.col("start_time").alias("start_ts"), F.col("end_time").alias("end_ts"))
-    return distinct_trip_lines(records(spark, folder))
+    return _kept_trips(spark, table) if table else distinct_trip_lines(records(spark, folder))
+
+
+def arrived_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``distinct_trips``, with ``first_seen``: when a trip's first record reached the topic."""
+    table = spark.conf.get(TRIP_TABLE, None)
+    return _kept_trips(spark, table, "first_seen") if table else first_arrivals(records(spark, folder))
+
+
+def _kept_trips(spark: SparkSession, table: str, *more: str) -> DataFrame:
+    return read_trips(spark, table).select(*TRIP_COLUMNS, F.col("start_time").alias("start_ts"), F.col("end_time").alias("end_ts"), *more)

@@ -146,6 +146,14 @@ DEPARTURES_PER_STATION_DAY_SQL = f"""WITH {_DISTINCT_TRIPS}
 SELECT start_station_code, CAST(start_ts AS DATE) AS day, count(*) AS trips
 FROM dtrips WHERE start_ts IS NOT NULL GROUP BY 1, 2"""
 
+DEPARTURES_RESTATED_SQL = f"""WITH {_DISTINCT_TRIPS},
+seen AS (SELECT decode(value) AS line, DATE '1970-01-01' + CAST(floor(epoch(min(timestamp)) / 86400) AS INTEGER) AS load_day
+         FROM trip_records WHERE value IS NOT NULL GROUP BY 1),
+arrived AS (SELECT load_day, start_station_code, CAST(start_ts AS DATE) AS day, count(*) AS n
+            FROM dtrips JOIN seen USING (line) WHERE start_ts IS NOT NULL GROUP BY 1, 2, 3),
+summed AS (SELECT *, CAST(sum(n) OVER (PARTITION BY start_station_code, day ORDER BY load_day) AS BIGINT) AS trips FROM arrived)
+SELECT load_day, start_station_code, day, trips, trips - n AS previous FROM summed"""
+
 ARRIVALS_PER_STATION_DAY_SQL = f"""WITH {_DISTINCT_TRIPS}
 SELECT end_station_code, CAST(end_ts AS DATE) AS day, count(*) AS trips
 FROM dtrips WHERE end_ts IS NOT NULL GROUP BY 1, 2"""

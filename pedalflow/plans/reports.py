@@ -5,17 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.config import sized_broadcast
+from pedalflow.config import run_dir, sized_broadcast
 from pedalflow.functions.text import utc_day
-from pedalflow.operators import metrics, quality
+from pedalflow.operators import metrics, quality, restatement
 from pedalflow.plans import feed
 from pedalflow.sources.topic import distinct_records
+from pedalflow.streaming.tables import utc_date
 
 
 def departures_per_station_day(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.per_station_day(feed.distinct_trips(spark, folder), "start_station_code", "start")
 
 
+def departures_restated(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load ``departures_per_station_day`` by the date on which trips arrived, and return what each load changed.
+
+    Trips that arrive late restate the counts of earlier days. The report is kept
+    at ``target``/report; called again with the same ``target``, the job goes on
+    from its last load. By default each run has its own folder.
+    """
+    target = target or run_dir(spark, "departures_restated")
+    trips = feed.arrived_trips(spark, folder).where(F.col("start_ts").isNotNull())
+    arrivals = trips.groupBy(utc_date(F.col("first_seen")).alias("load_day"), "start_station_code",
+                             utc_day(F.col("start_date"), F.col("start_ts")).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    path = run_dir(spark, "departures_restated") + "/arrivals"
+    arrivals.repartitionByRange("load_day").sortWithinPartitions("load_day").write.parquet(path)
+    restatement.load_dates(spark.read.schema(arrivals.schema).parquet(path), f"{target}/report")
+    return restatement.restatements(spark, f"{target}/report")
+
+
 def arrivals_per_station_day(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.per_station_day(feed.distinct_trips(spark, folder), "end_station_code", "end")
 

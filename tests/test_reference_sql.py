@@ -24,6 +24,7 @@ CASES = [
     (core.positional_join_batches, R.POSITIONAL_JOIN_BATCHES_SQL),
     (core.head_sample, R.HEAD_SAMPLE_SQL),
     (reports.departures_per_station_day, R.DEPARTURES_PER_STATION_DAY_SQL),
+    (reports.departures_restated, R.DEPARTURES_RESTATED_SQL),
     (reports.arrivals_per_station_day, R.ARRIVALS_PER_STATION_DAY_SQL),
     (reports.od_matrix, R.OD_MATRIX_SQL),
     (reports.top_routes, R.TOP_ROUTES_SQL),
