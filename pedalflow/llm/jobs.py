@@ -37,8 +37,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts by kind, all spans, and a digest of those that patterns found."""
     found = secrets.scan(documents(spark, folder))
     known = F.filter("spans", lambda s: s["kind"] < len(secrets.KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        "doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
                     for i, kind in enumerate(secrets.KINDS)],
         F.sha2(secrets.listing(known).cast("binary"), 256).alias("base_sha256"),
         secrets.listing(F.col("spans")).alias("spans"))
