@@ -93,8 +93,8 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes, beside its source's size and target."""
-    mixed = mixing.mix_documents(documents(spark, folder).drop("lang"))
+    """How many words of each document the training mix takes, beside its source's size and target, in training order."""
+    mixed = mixing.by_first_reading(mixing.mix_documents(documents(spark, folder).drop("lang")))
     return mixed.select("doc.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.size("positions")).alias("taken"), "positions")
 

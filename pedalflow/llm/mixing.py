@@ -19,7 +19,7 @@ from pedalflow.llm.shared import small_side, stored, unit_hash, words
 #: Weights of the three kinds of source in the three equal phases of training; their means are 5, 2 and 1.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
 MIX_SHARE, MOST_PASSES = 1.5, 2
-#: Steps to which each source's shuffled order is summed up.
+#: Steps into which each source's shuffled order is cut; a task sums up the documents of one at a time.
 STEPS = 4096
 
 
@@ -74,10 +74,10 @@ def mix_documents(docs: DataFrame, seed: int = 5, schedules: Sequence[Sequence[f
     Further columns: size (words; 0 for a null text), source_size, target (of
     its source) and positions, an array with a time in [0, 1) for each time
     that training reads the document: none, one or at most ``most``. A null
-    source is a source; one without any word is not read. An order's running
-    sum is kept in ``STEPS`` steps per source and interpolated inside a step, so
-    no source is ever sorted, and what a source gives differs from its target
-    by about a document or a step.
+    source is a source; one without any word is not read. A small table holds
+    the words before each of a source's ``STEPS`` steps, and a window adds those
+    before a document in its step. So no task sorts a whole source, and what a
+    source gives differs from its target by about a document.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.size(words(docs["text"])).cast("long").alias("size"),
                        unit_hash(F.lit(seed), docs["doc_id"], docs["text"]).alias("_at"),
@@ -91,10 +91,10 @@ def mix_documents(docs: DataFrame, seed: int = 5, schedules: Sequence[Sequence[f
     before = Window.partitionBy("_source").orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     plan = stored(steps.drop("source").withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
                   .join(targets, "_source"), "mixing")
+    inside = Window.partitionBy("_source", "_step").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     # A document counts by its middle, so the last one taken is off by half its size at most.
-    placed = rows.join(small_side(plan), ["_source", "_step"]).withColumn(
-        "_middle", F.col("_before") + F.col("size") / 2.0
-        + (F.col("_words") - F.col("size")) * (F.col("_at") * STEPS - F.col("_step")))
+    placed = rows.join(small_side(plan.drop("_words")), ["_source", "_step"]).withColumn(
+        "_middle", F.col("_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2.0)
     times = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: F.try_divide(
         F.col("_middle") + k * F.col("source_size"), F.col("target")))
     demands = F.filter(times, lambda part: part < 1)
@@ -108,6 +108,12 @@ def taken_documents(mixed: DataFrame) -> DataFrame:
     return mixed.select("doc", F.explode("positions").alias("_position")).select("doc.*")
 
 
+def by_first_reading(mixed: DataFrame) -> DataFrame:
+    """A planned mix, one row per document, range-sorted by when training first reads it; those never read come last."""
+    first = F.get("positions", F.lit(0)).asc_nulls_last()
+    return mixed.repartitionByRange(first, "doc.doc_id").sortWithinPartitions(first, "doc.doc_id")
+
+
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """The documents of a planned mix, repeats included, range-sorted by training position.
 

@@ -140,6 +140,23 @@ def test_targets_and_taken_words(spark):
     assert mean["B"] < 0.45 < 0.55 < mean["b"]
 
 
+def test_mix_counts_the_words_before_each_document(spark, tmp_path):
+    rng = random.Random(6)
+    made = [(i, "w " * rng.choice([1, 2, 3, 400]), None, "a") for i in range(6000)]
+    spark.createDataFrame(made, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.training_mixture(spark, str(tmp_path)).collect()
+    assert len(got) == 6000
+    firsts = [r.positions[0] for r in got if r.positions]
+    assert [r.positions[0] if r.positions else 1 for r in got] == sorted(firsts) + [1] * (6000 - len(firsts))
+    # With one source, a document's time follows from the words before it and the weights 7, 5 and 3.
+    before = 0
+    for r in got:
+        share = (before + r.size / 2) / r.target
+        time = share * 15 / 7 if share < 7 / 15 else 1 + (share - 7 / 15) * 3 if share < 12 / 15 else 2 + (share - 12 / 15) * 5
+        assert r.positions[0] == pytest.approx(time / 3)
+        before += r.size
+
+
 def one_at_a_time(pieces, size):
     """Fill one sequence after the other from a list of pieces, by the same rule."""
     left, packed = sorted(pieces), []
