@@ -12,7 +12,7 @@ from pedalflow.operators import enrich
 from pedalflow.operators.decode import decode_trips, with_trip_columns
 from pedalflow.plans import feed
 from pedalflow.sources.kept import merge_months, sort_out
-from pedalflow.sources.topic import Topic, distinct_records, write_records
+from pedalflow.sources.topic import Topic, write_records
 from pedalflow.schemas import ENRICHED_FIELDS, TRIP_COLUMNS
 
 _LINE_KEYS = ("file_name", "line_no")
@@ -79,11 +79,15 @@ def trip_table_all_feeds(spark: SparkSession, folder: str, target: str | None =
     """
     target = target or run_dir(spark, "trip_table_all_feeds")
     files = feed.trip_lines(spark, folder).select("line", "file_name", "line_no")
-    topic = distinct_records(feed.records(spark, folder), "partition", "offset", "value").select(
-        utf8_text(F.col("value")).alias("line"), "partition", "offset", "value")
+    topic = feed.records(spark, folder).select(
+        utf8_text(F.col("value")).alias("line"), "topic", "partition", "offset", "value")
     arrived = files.unionByName(topic, allowMissingColumns=True)
     rows = with_trip_columns(arrived, "line").withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
-    valid, _ = sort_out(rows, F.col("error").isNull(), target + "/arrivals")
+    valid, rejected = sort_out(rows, F.col("error").isNull(), run_dir(spark, "trip_table_all_feeds") + "/arrivals")
+    # Trips are merged by their text, so only the quarantine has to drop the records that the archive holds twice.
+    from_topic = F.col("offset").isNotNull()
+    (rejected.where(~from_topic).unionByName(rejected.where(from_topic).distinct())
+     .write.mode("overwrite").parquet(target + "/arrivals/outcome=rejected"))
     found = valid.select("line", *TRIP_COLUMNS, F.substring("start_date", 1, 7).alias("month"),
                          F.col("file_name").isNotNull().alias("in_history"), F.col("offset").isNotNull().alias("in_topic"))
     return merge_months(found, target + "/trips", lambda rows: rows.groupBy("line", *TRIP_COLUMNS, "month").agg(

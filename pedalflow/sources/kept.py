@@ -40,13 +40,13 @@ def merge_months(found: DataFrame, path: str, combine: Callable[[DataFrame], Dat
 
     ``combine`` gets the new rows and those that the table has of the same
     months, and returns them with one row for each thing. ``staging`` is a new
-    folder, as a table cannot be read and replaced at once.
+    folder for a table that exists, as it cannot be read and replaced at once.
     """
     spark = found.sparkSession
-    if exists(spark, path):
-        kept = read_months(spark, path, found.schema)
-        found = found.unionByName(kept.join(found.select("month").distinct(), "month", "left_semi"))
-    merged = combine(found)
+    if not exists(spark, path):
+        return write_months(combine(found), path)
+    kept = read_months(spark, path, found.schema)
+    merged = combine(found.unionByName(kept.join(found.select("month").distinct(), "month", "left_semi")))
     merged.write.parquet(staging)
     return write_months(spark.read.schema(merged.schema).parquet(staging), path)
 
