@@ -12,7 +12,7 @@ from pedalflow.plans import core, streams
 from pedalflow.sources.files import last_batch
 from pedalflow.sources.offset_feed import RangeReader
 from pedalflow.sources.topic import Topic, read_records, write_records
-from pedalflow.streaming import batches
+from pedalflow.streaming import batches, enrichment
 
 SCHEMA = "topic string, partition int, offset long"
 
@@ -127,3 +127,15 @@ def test_enrichment_in_small_feeds_publishes_the_same_lines(spark, data_root):
     published = streams.enriched_topic_publish(spark, folder, target, max_records=700)
     assert Counter(bytes(r.value).decode() for r in published.collect()) == want
     assert len(os.listdir(f"{target}/enriched_trip")) == -(-core.row_position(spark, folder).count() // 700)
+
+
+def test_small_batches_are_not_cut_into_many_tasks(spark, data_root, monkeypatch):
+    parts, plain = [], enrichment.enrich_batch
+
+    def counted(records, *more):
+        parts.append(records.rdd.getNumPartitions())
+        return plain(records, *more)
+
+    monkeypatch.setattr(enrichment, "enrich_batch", counted)
+    assert streams.enrich_once_and_stop(spark, f"{data_root}/sf0.001").count() > 0
+    assert parts == [1]
