@@ -119,6 +119,14 @@ def test_member_classifier_auc(spark, exact):
     assert auc >= 0.60
 
 
+def test_training_reads_every_trip_in_few_tasks(spark):
+    trips = spark.range(1000).repartition(50).selectExpr(
+        "id % 10 = 0 AS test", "id AS features", "id % 2 AS label")
+    train = learning.training_trips(trips)
+    assert train.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.features for r in train.collect()) == [i for i in range(1000) if i % 10]
+
+
 def test_demand_forecast_beats_naive(spark, exact):
     folder, _ = exact
     fc = learning.demand_forecast(spark, folder).toPandas()
